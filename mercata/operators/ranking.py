@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 _BUCKET = "_rank_bucket"
 _LOCAL = "_rank_local"
 
@@ -80,3 +82,24 @@ def global_ntile(df: DataFrame, value: str, tiebreak: list[str], n: int, *,
         tile = F.when(r <= big, F.floor((r - 1) / (q + 1)) + 1) \
             .otherwise(F.lit(rem) + F.floor((r - big - 1) / q) + 1)
     return ranked.withColumn(out, tile.cast("int")).drop("_rn")
+
+
+def sequence_ids(df: DataFrame, order: list[Column], start, out: str = "id") -> DataFrame:
+    """Number rows ``start + 1, start + 2, ...`` in ``order`` without a single-task window.
+
+    The rows are range-partitioned and sorted by ``order``; each row's position inside its
+    partition plus the number of rows in earlier partitions (a tiny per-partition count,
+    broadcast back) gives its global position. The sorted, numbered rows are checkpointed
+    first so both uses see the same partitioning.
+    """
+    checkpoint_root(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    sorted_df = sorted_df.checkpoint()
+    part = F.shiftright(F.col("_mid"), 33)
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    numbered = sorted_df.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(out, (F.lit(start) + F.col("_offset") + local + 1).cast("bigint")) \
+        .drop("_mid", "_part", "_offset")
