@@ -50,7 +50,7 @@ def global_rank(df: DataFrame, value: str, tiebreak: list[str] | None = None, *,
     if buckets is None:
         buckets = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     order_value = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    order = [order_value] + [F.col(c).asc_nulls_last() for c in tiebreak]
+    order = [order_value] + ([F.col(c).asc_nulls_last() for c in tiebreak] if kind == "row_number" else [])
     bucketed = df.withColumn(_BUCKET, _bucket_expr(df, value, descending, buckets))
     w = Window.partitionBy(_BUCKET).orderBy(*order)
     local_fn = {"row_number": F.row_number(), "rank": F.rank(), "dense_rank": F.dense_rank()}[kind]
