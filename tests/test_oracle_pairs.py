@@ -1,6 +1,6 @@
 """Every job that has a reference SQL statement beside it must return the same rows.
 
-Pairs are found by name: a job ``foo`` in a plans module is compared with ``FOO_SQL`` in
+Pairs are found by name: a job ``foo`` in a plans or streaming module is compared with ``FOO_SQL`` in
 the same module, on the sf0.01 tables and on the small table set with nulls, repeated rows
 and repeated keys.
 """
@@ -12,13 +12,16 @@ import pkgutil
 import pytest
 
 import mercata.plans
+import mercata.streaming
 from tests.oracle import compare, duck_connection
 
 
 def _pairs():
     out = []
-    for info in pkgutil.iter_modules(mercata.plans.__path__):
-        mod = importlib.import_module(f"mercata.plans.{info.name}")
+    found = [f"{pkg.__name__}.{info.name}" for pkg in (mercata.plans, mercata.streaming)
+             for info in pkgutil.iter_modules(pkg.__path__)]
+    for module_name in found:
+        mod = importlib.import_module(module_name)
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ == mod.__name__ and not name.startswith("_"):
                 sql = getattr(mod, f"{name.upper()}_SQL", None)
