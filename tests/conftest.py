@@ -11,7 +11,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", "mercata-tests", shuffle_partitions=4)
+    s = build_session("local[4]", "mercata-tests", shuffle_partitions=4, extra={"spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
