@@ -38,10 +38,13 @@ def build_session(master: str | None = None, app_name: str = "mercata",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. Only when it is unset (a local
-    session, as in tests) is a fresh local folder created and registered.
+    On a cluster this must be set to shared storage, and an unset value is an error. Only
+    for a local session left unset (as in tests) is a fresh local folder created and
+    registered.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name shared storage when running on a cluster")
     if not path:
         path = tempfile.mkdtemp(prefix="mercata-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
