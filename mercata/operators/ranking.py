@@ -40,11 +40,13 @@ def _bucket_expr(df: DataFrame, value: str, descending: bool, buckets: int) -> C
 
 def global_rank(df: DataFrame, value: str, tiebreak: list[str] | None = None, *,
                 descending: bool = True, kind: str = "row_number", out: str = "rank",
-                buckets: int | None = None) -> DataFrame:
+                buckets: int | None = None, total: str | None = None) -> DataFrame:
     """Add an exact global ``row_number``, ``rank`` or ``dense_rank`` over ``value``.
 
     Order: ``value`` descending (or ascending) with NULLs last, then ``tiebreak`` columns
     ascending (used by ``row_number`` only; ties never change ``rank``/``dense_rank``).
+    With ``total``, a column of that name carries the row count (distinct values for
+    ``dense_rank``), taken from the per-bucket counts without another pass.
     """
     tiebreak = tiebreak or []
     if buckets is None:
@@ -62,7 +64,9 @@ def global_rank(df: DataFrame, value: str, tiebreak: list[str] | None = None, *,
     # a handful of rows (one per bucket): a window without partition is fine here
     offsets = per_bucket.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy(_BUCKET).rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).select(_BUCKET, "_offset")
+            Window.unboundedPreceding, -1)), F.lit(0)))
+    extra = [F.sum("_n").over(Window.partitionBy()).alias(total)] if total else []
+    offsets = offsets.select(_BUCKET, "_offset", *extra)
     return ranked.join(F.broadcast(offsets), _BUCKET) \
         .withColumn(out, (F.col("_offset") + F.col(_LOCAL)).cast("bigint")) \
         .drop(_BUCKET, _LOCAL, "_offset")
@@ -71,17 +75,14 @@ def global_rank(df: DataFrame, value: str, tiebreak: list[str] | None = None, *,
 def global_ntile(df: DataFrame, value: str, tiebreak: list[str], n: int, *,
                  descending: bool = True, out: str = "tile") -> DataFrame:
     """``ntile(n)`` over the global order: sizes differ by at most one, larger tiles first."""
-    ranked = global_rank(df, value, tiebreak, descending=descending, kind="row_number", out="_rn")
-    total = df.count()
-    q, rem = divmod(total, n)
-    r = F.col("_rn")
+    ranked = global_rank(df, value, tiebreak, descending=descending, kind="row_number", out="_rn", total="_total")
+    r, total = F.col("_rn"), F.col("_total")
+    q, rem = F.floor(total / n), total % n
     big = rem * (q + 1)
-    if q == 0:
-        tile = r
-    else:
-        tile = F.when(r <= big, F.floor((r - 1) / (q + 1)) + 1) \
-            .otherwise(F.lit(rem) + F.floor((r - big - 1) / q) + 1)
-    return ranked.withColumn(out, tile.cast("int")).drop("_rn")
+    tile = F.when(q == 0, r) \
+        .when(r <= big, F.floor((r - 1) / (q + 1)) + 1) \
+        .otherwise(rem + F.floor((r - big - 1) / q) + 1)
+    return ranked.withColumn(out, tile.cast("int")).drop("_rn", "_total")
 
 
 def sequence_ids(df: DataFrame, order: list[Column], start, out: str = "id") -> DataFrame:

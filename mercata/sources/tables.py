@@ -16,6 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MARKETPLACE_TABLES = (
     "categories", "customers", "sellers", "products", "purchase_orders",
@@ -28,9 +29,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Schema of each input table already read in this application, so that later reads skip
+# footer inference; input tables are snapshots that do not change during a run.
+_SCHEMAS: dict[tuple[str, str], StructType] = {}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One raw table as stored (repeated rows included)."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    key = (spark.sparkContext.applicationId, path)
+    if key in _SCHEMAS:
+        return spark.read.schema(_SCHEMAS[key]).parquet(path)
+    df = spark.read.parquet(path)
+    _SCHEMAS[key] = df.schema
+    return df
 
 
 def latest_versions(feed: DataFrame, key: str = "order_id", version: str = "updated_at") -> DataFrame:

@@ -44,6 +44,12 @@ def test_global_ntile_sizes(spark):
     assert got == expect
 
 
+def test_global_ntile_fewer_rows_than_tiles(spark):
+    df = spark.createDataFrame([(1, 5.0), (2, 7.0), (3, None)], "k int, v double")
+    got = {r.k: r.tile for r in global_ntile(df, "v", ["k"], 4).collect()}
+    assert got == {2: 1, 1: 2, 3: 3}
+
+
 def test_sequence_ids_follow_order(spark):
     df = spark.createDataFrame([(f"n{i % 7}", i) for i in range(50)], "name string, x int").repartition(5)
     out = sequence_ids(df, [F.col("name"), F.col("x")], 100, out="id").orderBy("id").collect()
