@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "mercata",
@@ -43,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path and not spark.sparkContext.master.startswith("local"):
+    if not path and not re.match(r"local($|\[)", spark.sparkContext.master):
         raise RuntimeError("spark.checkpoint.dir must name shared storage when running on a cluster")
     if not path:
         path = tempfile.mkdtemp(prefix="mercata-ckpt-")
@@ -54,10 +55,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new sub-folder of the checkpoint root for one job run's written tables."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, name)
-    if "://" not in root:
-        os.makedirs(root, exist_ok=True)
-        path = tempfile.mkdtemp(prefix=f"{name}-", dir=root)
-    return path
+    """A path that no other run uses, below the checkpoint root, for one run's written tables.
+
+    Spark's writers create the folder, so any file system that Spark can reach will do.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint root and read it back.
+
+    Later steps then start from files that every executor can read again after a loss, and
+    the planner knows their size.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
