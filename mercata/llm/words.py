@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-_SEPARATORS = np.zeros(256, bool)
-_SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: All ASCII bytes but letters and digits.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _rng = np.random.default_rng(20240229)
 # A random odd 64-bit value per byte, upper-case A-Z sharing the lower-case value.
 _BYTE_VALUE = _rng.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -68,15 +70,15 @@ def _slices(separator: np.ndarray, rows: np.ndarray, total: int):
         start = end
 
 
-def word_hashes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array | pa.ChunkedArray, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word of every text, and the offsets of each row's words.
 
-    Words are runs without ASCII white space; A-Z count as a-z. Whole texts are read, in
+    Words are runs without ``separators``; A-Z count as a-z. Whole texts are read, in
     slices of about 1 MB, so memory follows the number of words.
     """
     data, rows = text_bytes(column)
     total = len(data)
-    separator = _SEPARATORS[data]
+    separator = separators[data]
     edge = np.zeros(total + 1, bool)
     edge[rows] = True
     hashes, begins = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
