@@ -26,6 +26,8 @@ PIECES_AT_ONCE = 500
 MORE_VECTORS = 32
 #: Words in more than this share of all steps tell nothing and are left out.
 COMMON = 0.05
+#: Steps whose vectors a task holds at a time.
+_STEPS_AT_ONCE = 5_000
 
 #: A candidate window must be this near; a leak holds these shares of all words, in order, and of the telling words.
 LEAST_COSINE, LEAST_ORDERED, LEAST_TELLING = 0.2, 0.55, 0.5
@@ -102,9 +104,13 @@ def _corpus_basis(docs: DataFrame, vocabulary: np.ndarray, pieces: list[np.ndarr
             cut = Steps(batch.column(0), vocabulary)
             telling = even[cut.term] > 0
             step, term = cut.step[telling], cut.term[telling]
-            rows = _weighted_sums(random[term] * even[term, None], step, cut.count)
-            order = np.argsort(term, kind="stable")
-            total += _weighted_sums(rows[step[order]] * even[term[order], None], term[order], n)
+            for first in range(0, cut.count, _STEPS_AT_ONCE):
+                lo, hi = np.searchsorted(step, [first, first + _STEPS_AT_ONCE])
+                group, some = step[lo:hi] - first, term[lo:hi]
+                rows = _weighted_sums(random[some] * even[some, None], group, _STEPS_AT_ONCE)
+                order = np.argsort(some, kind="stable")
+                held, place = np.unique(some[order], return_inverse=True)
+                total[held] += _weighted_sums(rows[group[order]] * even[some[order], None], place, len(held))
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used // 64), pa.array(used), pa.array([r.tobytes() for r in total[used]], pa.binary())],
                                          names=["part", "term", "row"])
