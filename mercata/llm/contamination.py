@@ -98,6 +98,8 @@ def _corpus_basis(docs: DataFrame, vocabulary: np.ndarray, pieces: list[np.ndarr
     width = min(rank + 16, n)
     random = np.random.default_rng(17).standard_normal((n, width)).astype(np.float32)
 
+    scaled = random * even[:, None]
+
     def multiply(batches):
         total = np.zeros((n, width), np.float32)
         for batch in batches:
@@ -107,10 +109,11 @@ def _corpus_basis(docs: DataFrame, vocabulary: np.ndarray, pieces: list[np.ndarr
             for first in range(0, cut.count, _STEPS_AT_ONCE):
                 lo, hi = np.searchsorted(step, [first, first + _STEPS_AT_ONCE])
                 group, some = step[lo:hi] - first, term[lo:hi]
-                rows = _weighted_sums(random[some] * even[some, None], group, _STEPS_AT_ONCE)
+                rows = _weighted_sums(scaled[some], group, _STEPS_AT_ONCE)
                 order = np.argsort(some, kind="stable")
                 held, place = np.unique(some[order], return_inverse=True)
-                total[held] += _weighted_sums(rows[group[order]] * even[some[order], None], place, len(held))
+                total[held] += _weighted_sums(rows[group[order]], place, len(held))
+        total *= even[:, None]
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used // 64), pa.array(used), pa.array([r.tobytes() for r in total[used]], pa.binary())],
                                          names=["part", "term", "row"])
@@ -144,6 +147,8 @@ def _search(items: list[int], pieces: list[np.ndarray], vocabulary: np.ndarray,
     size = np.array([max(1e-9, np.sqrt((weight[t] ** 2).sum())) for t in terms])
     latent /= size[:, None]
     telling = [set(p[np.argsort(-weight[t], kind="stable")][:max(1, len(p) // 3)].tolist()) for p, t in zip(pieces, terms)]
+    known_telling = np.isin(vocabulary, np.array(sorted(set().union(*telling)), np.uint64))
+    fewest = min(LEAST_TELLING * len(t) for t in telling)
     projected = basis * weight[:, None]
     lists = [p.tolist() for p in pieces]
 
@@ -163,7 +168,11 @@ def _search(items: list[int], pieces: list[np.ndarray], vocabulary: np.ndarray,
             sums = np.concatenate([[0], np.cumsum(known)])
             length = np.sqrt(np.maximum(sums[ahead] - sums[:-1], 0))
             # a window that is shorter than a passage counts as one of its length
-            near = np.flatnonzero(length >= LEAST_COSINE * size.min())
+            # and none counts that holds fewer telling words, a step more on either side, than any passage asks for
+            telling_words = np.concatenate([[0], np.cumsum(np.bincount(cut.step[known_telling[cut.term]], minlength=cut.count))])
+            around = telling_words[np.minimum(ahead + 1, cut.first[row + 1])] \
+                - telling_words[np.maximum(np.arange(cut.count) - 1, cut.first[row])]
+            near = np.flatnonzero((length >= LEAST_COSINE * size.min()) & (around >= fewest))
             if not len(near):
                 continue
             lo = np.searchsorted(cut.step, near)
