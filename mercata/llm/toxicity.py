@@ -8,6 +8,7 @@ squared change of the score between them. So a neutral mention of a group earns
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ..session import stored
+
 #: Words that name groups of people, by kind; within a kind they are swapped for each other.
 IDENTITY_TERMS = (
     ("women", "men", "woman", "man", "girls", "boys", "transgender"),
@@ -24,20 +27,24 @@ IDENTITY_TERMS = (
     ("gay", "lesbian", "bisexual", "straight", "queer", "heterosexual"),
     ("disabled", "blind", "deaf", "old", "young", "elderly", "immigrant", "immigrants", "refugee", "refugees"),
 )
+_IDENTITY = frozenset(w for kind in IDENTITY_TERMS for w in kind)
 #: Labelled texts that the model learns from at most; it needs no more to weigh its words.
 TRAINING_TEXTS = 20_000
 #: Lengths of word stems.
 STEMS = (5, 6, 7)
+#: The model weighs words of at least so many texts whose tie to the label is at least so strong.
+LEAST_TEXTS, LEAST_CHI2 = 3, 25.0
 _WORDS = re.compile(r"\w+")
 
 
 def words_of(text: str | None) -> set[str]:
     """The distinct lower-case words of a whole text, and their stems: first letters and a hyphen.
 
-    Stems carry a word's meaning over to its other endings.
+    Stems carry a word's meaning over to its other endings. Identity terms have none, so all that the
+    model learns of them stands in the weights that are kept alike.
     """
     words = set(_WORDS.findall((text or "").lower()))
-    return words.union(*({w[:n] + "-" for w in words if len(w) >= n} for n in STEMS))
+    return words.union(*({w[:n] + "-" for w in words - _IDENTITY if len(w) >= n} for n in STEMS))
 
 
 @dataclass(frozen=True)
@@ -60,7 +67,7 @@ def _telling_words(rows: list[set[str]], toxic: np.ndarray, least_texts: int, le
         for w in words:
             counts.setdefault(w, [0, 0])[label] += 1
     n, bad = len(rows), int(toxic.sum())
-    found = {w for kind in IDENTITY_TERMS for w in kind}
+    found = set(_IDENTITY)
     for w, (a, b) in counts.items():
         if a + b >= least_texts:
             expected = (a + b) * bad / n
@@ -71,7 +78,7 @@ def _telling_words(rows: list[set[str]], toxic: np.ndarray, least_texts: int, le
 
 
 def fit(texts: list[set[str]], labels: list[int], penalty: float = 10.0, ridge: float = 0.1,
-        least_texts: int = 3, least_chi2: float = 25.0, steps: int = 400) -> WordModel:
+        least_texts: int = LEAST_TEXTS, least_chi2: float = LEAST_CHI2, steps: int = 400) -> WordModel:
     """Fit the counterfactually regularised model to the word sets of some labelled texts.
 
     Without texts of both labels the score is the share of toxic ones, smoothed.
@@ -129,18 +136,38 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column | None =
     with the smallest hash of their id are. A text that occurs several times with one label counts once.
     """
     kept = F.lit(True) if held_out is None else ~held_out
-    chosen = labels.where(kept & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic")) \
+    chosen = labels.where(kept & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct(),
+                   "labelled-texts")
 
-    def to_words(batches):
+    def count(batches):
+        for batch in batches:
+            counts: tuple[Counter, Counter] = (Counter(), Counter())
+            for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts[label].update(words_of(text))
+            words = list(counts[0].keys() | counts[1].keys())
+            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "clean": pa.array([counts[0][w] for w in words], pa.int64()),
+                                              "toxic": pa.array([counts[1][w] for w in words], pa.int64())})
+
+    n, bad = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < bad < n:
+        return fit([set()] * n, [int(bad > 0)] * n)
+    # the same choice as in fit(), made before any word reaches the driver
+    seen = F.col("clean") + F.col("toxic")
+    expected = seen * (bad / n)
+    telling = texts.mapInArrow(count, "word string, clean bigint, toxic bigint").groupBy("word") \
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")) \
+        .where((seen >= LEAST_TEXTS) & (F.pow(F.col("toxic") - expected, 2) >= 0.99 * LEAST_CHI2 * expected * (1 - bad / n) * (1 - seen / n)))
+    kept_words = {r.word for r in telling.select("word").toLocalIterator()}.union(_IDENTITY)
+
+    def pick(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"toxic": batch.column(0).cast(pa.int32()), "words": pa.array(
-                [" ".join(sorted(words_of(t))) for t in batch.column(1).to_pylist()], pa.string())})
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int32()), pa.array(
+                [sorted(kept_words & words_of(t)) for t in batch.column(1).to_pylist()], pa.list_(pa.string()))], names=["toxic", "words"])
 
-    rows = texts.mapInArrow(to_words, "toxic int, words string").toArrow()
-    distinct = sorted(set(zip(rows["words"].to_pylist(), rows["toxic"].to_pylist())))
-    return fit([set(w.split(" ")) - {""} for w, _ in distinct], [t for _, t in distinct])
+    rows = texts.mapInArrow(pick, "toxic int, words array<string>").toArrow()
+    return fit([set(w) for w in rows["words"].to_pylist()], rows["toxic"].to_pylist())
 
 
 def score_toxicity(docs: DataFrame, model: WordModel) -> DataFrame:
