@@ -14,7 +14,7 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import (count_duplicate_keys, count_orphans, count_too_long, duplicate_key_rows,
@@ -148,7 +148,8 @@ def marketplace_ingest_validate(spark: SparkSession, tables_dir: str, out_dir: s
         bad_rows = reduce(DataFrame.unionByName, bad)
         quarantined.append(bad_rows.select(F.lit(n).alias("table_name"), F.col("_rule").alias("rule"),
                                            F.to_json(F.struct(*d.columns)).alias("record")))
-        clean = d.join(bad_rows.drop("_rule"), d.columns, "left_anti") if bad else d
+        same = [F.col(f"d.{c}").eqNullSafe(F.col(f"bad.{c}")) for c in d.columns]
+        clean = d.alias("d").join(bad_rows.alias("bad"), reduce(Column.__and__, same), "left_anti")
         _typed(n, clean).write.mode("overwrite").parquet(os.path.join(out, "tables", n))
     reduce(DataFrame.unionByName, quarantined).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     return validation_report(raw)

@@ -163,18 +163,13 @@ JOIN categories k ON p.category_id = k.category_id
 WHERE lower(k.category_name) = lower('electronics')"""
 
 
-def category_seller_pairs(spark: SparkSession, tables_dir: str, max_categories: int = 10_000) -> DataFrame:
+def category_seller_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every category name paired with every seller name (a Cartesian product by definition).
 
-    The category list is a fixed lookup; it is broadcast only after checking that it is
-    small, so each seller row simply fans out to the categories on its own task.
+    Spark picks the join by the sizes of both tables, so any number of categories will do.
     """
     mk = Marketplace.read(spark, tables_dir)
-    cats = mk.categories.select("category_name")
-    n = cats.count()
-    if n > max_categories:
-        raise ValueError(f"categories has {n} rows; the pairing expects a small lookup table")
-    return mk.sellers.select("seller_name").crossJoin(F.broadcast(cats)) \
+    return mk.sellers.select("seller_name").crossJoin(mk.categories.select("category_name")) \
         .select("category_name", "seller_name")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_dir
 from ..sources.tables import CURRENT_VIEWS_SQL as V
 from ..sources.tables import latest_versions, line_total, money_sum
-from .sources import VersionedTable, table_stream
+from .sources import VersionedTable, path_exists, table_stream
 
 ORDER_SCHEMA = ("order_id bigint, order_date date, customer_id bigint, seller_id bigint, order_status string, "
                 "updated_at timestamp_ntz")
@@ -149,7 +149,7 @@ def seller_daily_revenue_stream(spark: SparkSession, tables_dir: str, checkpoint
 
     _run(both.writeStream.foreachBatch(update), ckpt)
     lines = spark.read.schema(LINE_SCHEMA + ", batch bigint").parquet(lines_root).drop("batch") \
-        if os.path.exists(lines_root) or "://" in lines_root else spark.createDataFrame([], LINE_SCHEMA)
+        if path_exists(spark, lines_root) else spark.createDataFrame([], LINE_SCHEMA)
     per_order = lines.groupBy("order_id").agg(F.sum(line_total()).alias("_rev"), F.count(F.lit(1)).alias("_n"))
     return per_order.join(current.latest().select("order_id", "seller_id", "order_date"), "order_id") \
         .groupBy("seller_id", "order_date").agg(money_sum("_rev").alias("revenue"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import CURRENT_VIEWS_SQL as V
 from .order_feed import _locations, _run
-from .sources import VersionedTable, table_stream
+from .sources import VersionedTable, path_exists, table_stream
 
 COUNT_SCHEMA = "payment_status string, n bigint, n_orders bigint"
 
@@ -32,8 +32,7 @@ def payment_status_stream(spark: SparkSession, tables_dir: str, checkpoint: str
         batch = batch.select("payment_status", "order_id").persist()
         pairs = batch.distinct()
         seen = spark.read.schema("payment_status string, order_id bigint, batch bigint").parquet(pairs_root) \
-            .where(F.col("batch") < batch_id).drop("batch") if os.path.isdir(pairs_root) or "://" in pairs_root \
-            else None
+            .where(F.col("batch") < batch_id).drop("batch") if path_exists(spark, pairs_root) else None
         new_pairs = pairs.join(seen, ["payment_status", "order_id"], "left_anti") if seen is not None else pairs
         new_pairs.write.mode("overwrite").parquet(os.path.join(pairs_root, f"batch={batch_id}"))
         delta = batch.groupBy("payment_status").agg(F.count(F.lit(1)).alias("n"), F.lit(0).alias("n_orders")) \

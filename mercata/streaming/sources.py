@@ -29,6 +29,12 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(_glob(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 class VersionedTable:
     """A table written once per micro-batch as ``<root>/v=<batch_id>``.
 
