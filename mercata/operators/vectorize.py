@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 def fit_tfidf(train: DataFrame, tokens: str, out: str = "features") -> PipelineModel:
     """Fit vocabulary and IDF on ``train``; returns a model that maps ``tokens`` to ``out``."""
-    counts = CountVectorizer(inputCol=tokens, outputCol="_tf", minDF=1.0, minTF=1.0).fit(train)
+    counts = CountVectorizer(vocabSize=2**31 - 1, inputCol=tokens, outputCol="_tf", minDF=1.0, minTF=1.0).fit(train)
     tf = counts.transform(train)
     idf = IDF(inputCol="_tf", outputCol="_idf_unused").fit(tf)
     shifted = Vectors.dense([w + 1.0 for w in idf.idf.toArray()])
