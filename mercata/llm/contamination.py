@@ -20,40 +20,35 @@ from .words import SIGNS, word_hashes
 STEP_WORDS, WINDOW_STEPS = 20, 3
 #: Longer benchmark texts are searched in pieces of about this many words.
 PIECE_WORDS = 45
-#: Benchmark pieces searched in one pass over the documents, which bounds what each task holds.
-PIECES_AT_ONCE = 500
+#: Benchmark pieces, and different words in them, searched in one pass over the documents. A task
+#: holds a table of words by words and one of words by pieces, so these bound its memory.
+PIECES_AT_ONCE, WORDS_AT_ONCE = 500, 8_000
 #: Singular vectors beyond one for each piece.
 MORE_VECTORS = 32
 #: Words in more than this share of all steps tell nothing and are left out.
 COMMON = 0.05
-#: Steps whose vectors a task holds at a time.
-_STEPS_AT_ONCE = 5_000
 
 #: A candidate window must be this near; a leak holds these shares of all words, in order, and of the telling words.
 LEAST_COSINE, LEAST_ORDERED, LEAST_TELLING = 0.2, 0.55, 0.5
 
 
-def _weighted_sums(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    """Sum rows of ``values`` by ascending ``groups``."""
-    out = np.zeros((count, values.shape[1]), values.dtype)
-    if len(groups):
-        starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
-        out[groups[starts]] = np.add.reduceat(values, starts, axis=0)
-    return out
-
-
 class Steps:
     """A batch of texts cut into steps, with the benchmark words that each holds."""
 
     def __init__(self, column, vocabulary: np.ndarray):
         self.words, self.offsets = word_hashes(column, SIGNS)
-        at = np.minimum(np.searchsorted(vocabulary, self.words), len(vocabulary) - 1)
-        known = np.flatnonzero(vocabulary[at] == self.words)
+        # most other words share no low bits with a known one, which a small table tells at once
+        low = np.zeros(1 << 18, bool)
+        low[vocabulary & np.uint64(len(low) - 1)] = True
+        maybe = np.flatnonzero(low[self.words & np.uint64(len(low) - 1)])
+        at = np.minimum(np.searchsorted(vocabulary, self.words[maybe]), len(vocabulary) - 1)
+        same = vocabulary[at] == self.words[maybe]
+        known, at = maybe[same], at[same]
         sizes = np.diff(self.offsets)
         self.first = np.concatenate([[0], np.cumsum(-(-sizes // STEP_WORDS))])
-        row = np.searchsorted(self.offsets, known, "right") - 1
+        row = np.repeat(np.arange(len(sizes)), np.diff(np.searchsorted(known, self.offsets)))
         self.step = self.first[row] + (known - self.offsets[row]) // STEP_WORDS
-        self.term = at[known]
+        self.term = at
         self.count = int(self.first[-1])
 
 
@@ -82,7 +77,11 @@ def _corpus_basis(docs: DataFrame, vocabulary: np.ndarray, pieces: list[np.ndarr
         seen, steps = np.zeros(n, np.int64), 0
         for batch in batches:
             cut = Steps(batch.column(0), vocabulary)
-            seen += np.bincount(np.unique(cut.step * n + cut.term) % n, minlength=n)
+            word = cut.step * n + cut.term
+            again = np.zeros(len(word), bool)  # words that their step held before
+            for apart in range(1, STEP_WORDS):
+                again[apart:] |= word[apart:] == word[:-apart]
+            seen += np.bincount(cut.term[~again], minlength=n)
             steps += cut.count
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"term": np.r_[-1, used], "seen": np.r_[steps, seen[used]]})
@@ -98,21 +97,20 @@ def _corpus_basis(docs: DataFrame, vocabulary: np.ndarray, pieces: list[np.ndarr
     width = min(rank + 16, n)
     random = np.random.default_rng(17).standard_normal((n, width)).astype(np.float32)
 
-    scaled = random * even[:, None]
-
     def multiply(batches):
-        total = np.zeros((n, width), np.float32)
+        together = np.zeros((n, n), np.float32)  # how often two words share a step, the earlier one first
         for batch in batches:
             cut = Steps(batch.column(0), vocabulary)
             telling = even[cut.term] > 0
             step, term = cut.step[telling], cut.term[telling]
-            for first in range(0, cut.count, _STEPS_AT_ONCE):
-                lo, hi = np.searchsorted(step, [first, first + _STEPS_AT_ONCE])
-                group, some = step[lo:hi] - first, term[lo:hi]
-                rows = _weighted_sums(scaled[some], group, _STEPS_AT_ONCE)
-                order = np.argsort(some, kind="stable")
-                held, place = np.unique(some[order], return_inverse=True)
-                total[held] += _weighted_sums(rows[group[order]], place, len(held))
+            together[np.diag_indices(n)] += np.bincount(term, minlength=n) / 2
+            for apart in range(1, STEP_WORDS):
+                pair = np.flatnonzero(step[apart:] == step[:-apart])
+                if not len(pair):
+                    break
+                np.add.at(together.reshape(-1), term[pair] * n + term[pair + apart], np.float32(1))
+        scaled = random * even[:, None]
+        total = together @ scaled + together.T @ scaled
         total *= even[:, None]
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used // 64), pa.array(used), pa.array([r.tobytes() for r in total[used]], pa.binary())],
@@ -149,7 +147,7 @@ def _search(items: list[int], pieces: list[np.ndarray], vocabulary: np.ndarray,
     telling = [set(p[np.argsort(-weight[t], kind="stable")][:max(1, len(p) // 3)].tolist()) for p, t in zip(pieces, terms)]
     known_telling = np.isin(vocabulary, np.array(sorted(set().union(*telling)), np.uint64))
     fewest = min(LEAST_TELLING * len(t) for t in telling)
-    projected = basis * weight[:, None]
+    score = (basis * weight[:, None]) @ latent.T
     lists = [p.tolist() for p in pieces]
 
     def check(words: np.ndarray, piece: int) -> float:
@@ -175,16 +173,21 @@ def _search(items: list[int], pieces: list[np.ndarray], vocabulary: np.ndarray,
             near = np.flatnonzero((length >= LEAST_COSINE * size.min()) & (around >= fewest))
             if not len(near):
                 continue
-            lo = np.searchsorted(cut.step, near)
-            hi = np.searchsorted(cut.step, ahead[near])
+            weighted = weight[cut.term] > 0
+            step_of, term_of = cut.step[weighted], cut.term[weighted]
             found: dict[tuple[int, int], tuple[float, float]] = {}
             for a in range(0, len(near), 20_000):
                 b = min(a + 20_000, len(near))
-                count = hi[a:b] - lo[a:b]
-                group = np.repeat(np.arange(b - a), count)
-                term = cut.term[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(lo[a:b], count)]
-                vectors = np.stack([np.bincount(group, projected[term, k], minlength=b - a) for k in range(projected.shape[1])], axis=1)
-                cosine = vectors.astype(np.float32) @ latent.T / np.maximum(length[near[a:b], None], size)
+                held = near[a:b, None] + np.arange(WINDOW_STEPS)
+                inside = held < ahead[near[a:b], None]
+                steps = np.unique(held[inside])
+                lo, hi = np.searchsorted(step_of, steps), np.searchsorted(step_of, steps, "right")
+                step_score = np.zeros((len(steps) + 1, len(pieces)), np.float32)  # the last row stands for steps past the text's end
+                for k in range(STEP_WORDS):
+                    more = np.flatnonzero(hi - lo > k)
+                    step_score[more] += score[term_of[lo[more] + k]]
+                place = np.where(inside, np.searchsorted(steps, held), len(steps))
+                cosine = sum(step_score[place[:, k]] for k in range(WINDOW_STEPS)) / np.maximum(length[near[a:b], None], size)
                 for w, piece in zip(*np.nonzero(cosine >= LEAST_COSINE)):
                     step = near[a + w]
                     r = row[step]
@@ -204,6 +207,19 @@ def _search(items: list[int], pieces: list[np.ndarray], vocabulary: np.ndarray,
     return run
 
 
+def _blocks(pieces: list[np.ndarray]):
+    """Consecutive ranges of pieces within the limits of one pass."""
+    start, words = 0, set()
+    for k, piece in enumerate(pieces):
+        more = words.union(piece.tolist())
+        if k > start and (k - start >= PIECES_AT_ONCE or len(more) > WORDS_AT_ONCE):
+            yield start, k
+            start, more = k, set(piece.tolist())
+        words = more
+    if pieces:
+        yield start, len(pieces)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark text or a close paraphrase, with the text's ``item_id``.
 
@@ -224,10 +240,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             pieces += parts
     found = docs.select("doc_id", F.lit(0).cast("bigint").alias("item_id"), F.lit(0.0).alias("ordered_share"),
                         F.lit(0.0).alias("cosine")).where("false")
-    for a in range(0, len(pieces), PIECES_AT_ONCE):
-        part = pieces[a:a + PIECES_AT_ONCE]
-        vocabulary = np.unique(np.concatenate(part))
-        weight, basis = _corpus_basis(docs.select("text"), vocabulary, part)
-        rows = docs.mapInArrow(_search(items[a:a + PIECES_AT_ONCE], part, vocabulary, weight, basis), found.schema)
+    for a, b in _blocks(pieces):
+        vocabulary = np.unique(np.concatenate(pieces[a:b]))
+        weight, basis = _corpus_basis(docs.select("text"), vocabulary, pieces[a:b])
+        rows = docs.mapInArrow(_search(items[a:b], pieces[a:b], vocabulary, weight, basis), found.schema)
         found = rows if a == 0 else found.unionByName(rows)
     return found
