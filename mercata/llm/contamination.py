@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import SIGNS, word_hashes
+from .words import SIGNS, text_slices, word_hashes
 
 #: Words per step; a window is three steps.
 STEP_WORDS, WINDOW_STEPS = 20, 3
@@ -75,7 +75,7 @@ def _corpus_basis(docs: DataFrame, vocabulary: np.ndarray, pieces: list[np.ndarr
 
     def count(batches):
         seen, steps = np.zeros(n, np.int64), 0
-        for batch in batches:
+        for batch in text_slices(batches, 0):
             cut = Steps(batch.column(0), vocabulary)
             word = cut.step * n + cut.term
             again = np.zeros(len(word), bool)  # words that their step held before
@@ -99,7 +99,7 @@ def _corpus_basis(docs: DataFrame, vocabulary: np.ndarray, pieces: list[np.ndarr
 
     def multiply(batches):
         together = np.zeros((n, n), np.float32)  # how often two words share a step, the earlier one first
-        for batch in batches:
+        for batch in text_slices(batches, 0):
             cut = Steps(batch.column(0), vocabulary)
             telling = even[cut.term] > 0
             step, term = cut.step[telling], cut.term[telling]
@@ -157,7 +157,7 @@ def _search(items: list[int], pieces: list[np.ndarray], vocabulary: np.ndarray,
         return longest_common_subsequence(lists[piece], window) / len(lists[piece])
 
     def run(batches):
-        for batch in batches:
+        for batch in text_slices(batches, "text"):
             cut = Steps(batch.column("text"), vocabulary)
             known = np.bincount(cut.step, weight[cut.term] ** 2, minlength=cut.count)
             row = np.repeat(np.arange(batch.num_rows), np.diff(cut.first))

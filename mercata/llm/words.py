@@ -50,6 +50,18 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[at[0]:at[-1]], at - at[0]
 
 
+def text_slices(batches, column: int | str, size: int = 4 << 20):
+    """Cut Arrow batches into runs of rows that hold about ``size`` bytes of text, or one longer text.
+
+    What a task computes for a run then stays small, however many rows a batch has.
+    """
+    for batch in batches:
+        ends = text_bytes(batch.column(column))[1][1:]
+        cuts = np.flatnonzero(np.diff(ends // size)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            yield batch.slice(a, b - a)
+
+
 def _slices(separator: np.ndarray, rows: np.ndarray, total: int):
     """Cut the bytes into slices that end at a separator or a row's end, so no word is cut."""
     start = 0
