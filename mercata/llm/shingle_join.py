@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from .components import components
-from .words import mix, shingle_sets
+from .words import mix, shingle_sets, text_slices
 
 #: Text bytes per fragment of the global order; the number of fragments follows the input.
 FRAGMENT_BYTES = 4_000_000
@@ -130,7 +130,7 @@ def _sum(percent: int):
 
 def _sets(width: int):
     def run(batches):
-        for batch in batches:
+        for batch in text_slices(batches, "text"):
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), width)]
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "text", pa.array([s.tobytes() for s in sets], pa.binary()))
