@@ -21,6 +21,8 @@ from .words import mix, shingle_sets, text_slices
 
 #: Text bytes per fragment of the global order; the number of fragments follows the input.
 FRAGMENT_BYTES = 4_000_000
+#: Text bytes per block of documents, which bounds what a task holds while it cuts or sums one.
+BLOCK_BYTES = 8 << 20
 #: Documents compared with each other in one task; larger groups are compared block by block.
 BLOCK_DOCUMENTS = 1_000
 _CELLS = 4_000_000
@@ -43,11 +45,11 @@ _PIECE_TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
 
 
 def _cut(width: int, fragments: int):
-    """Cut the shingles of each batch of documents into one packed row per fragment."""
+    """Cut the shingles of each block of documents into one packed row per fragment."""
 
     def run(batches):
         part = TaskContext.get().partitionId()
-        for serial, batch in enumerate(batches):
+        for serial, batch in enumerate(text_slices(batches, 1, BLOCK_BYTES)):
             if not batch.num_rows:
                 continue
             sets = shingle_sets(batch.column(1), width)
