@@ -7,6 +7,8 @@ the JVM and scales with the number of messages. TF-IDF is kept as a long table
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,3 +87,32 @@ def undersample_majority(spark: SparkSession, tables_dir: str, seed: int = 42) -
     tweets = read_table(spark, tables_dir, "messages") \
         .where((F.col("channel") == "tweet") & F.col("target").isNotNull()).select("msg_id", "target")
     return undersample(tweets, "target", "msg_id", seed)
+
+
+#: Scripts told apart; an equal number of letters counts for the earlier one.
+SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Han", "Hiragana", "Katakana", "Hangul", "Thai")
+
+
+def message_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of messages per channel and main script, and the share of letters that are not A-Z.
+
+    Text preparation keeps only A-Z, so the last figure tells what it loses.
+    """
+    both = reduce(DataFrame.unionByName, [read_table(spark, tables_dir, t).select("channel", "text")
+                                          for t in ("messages", "foreign_messages")])
+
+    def left(text: str, others: str):
+        return F.length(F.regexp_replace(text, others, "")).cast("bigint")
+
+    counted = both.withColumn("letters", F.coalesce(F.regexp_replace("text", r"\P{L}+", ""), F.lit(""))) \
+        .withColumn("n", F.length("letters").cast("bigint")) \
+        .withColumn("held", F.array(*[left("letters", rf"\P{{Is{s}}}+") for s in SCRIPTS])) \
+        .withColumn("held", F.concat("held", F.array(F.col("n") - F.aggregate("held", F.lit(0).cast("bigint"), lambda a, x: a + x))))
+    names = F.array(*[F.lit(s) for s in (*SCRIPTS, "Other")])
+    script = F.when(F.col("n") == 0, "None").otherwise(F.element_at(names, F.array_position("held", F.array_max("held")).cast("int")))
+    found = counted.groupBy("channel", script.alias("script")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.sum("n").alias("n"), F.sum(left("letters", "[A-Za-z]+")).alias("lost"))
+    channels = found.groupBy("channel").agg(F.sum("n_messages").alias("of_channel"))
+    return found.join(channels, "channel").select(
+        "channel", "script", "n_messages", (F.col("n_messages") / F.col("of_channel")).alias("share"),
+        F.when(F.col("n") > 0, F.col("lost") / F.col("n")).alias("lost_share"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,5 +74,10 @@ class VersionedTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self._path(batch_id))
 
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Make ``df`` the whole table and return it; earlier versions stay on disk, unread."""
+        self.write(df, time.time_ns())
+        return self.latest()
+
     def latest(self) -> DataFrame:
         return self.before(2 ** 62)
