@@ -50,6 +50,10 @@ class BytePairs:
         self._pairs, self._merged = pairs[order], merged[order]
         self._split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") \
             if self.special else None
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered stretches of text."""
         self._known = {s: np.array([i], "<i4").tobytes() for s, i in self.special.items()}
 
     def _values(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -137,7 +141,7 @@ class BytePairs:
         cut = [[[part] if special else _SPACE.split(part) for special, part in row if part] for row in parts]
         new = {s for row in cut for stretches in row for s in stretches}.difference(self._known)
         if len(self._known) + len(new) > _REMEMBERED:
-            self._known = {s: np.array([i], "<i4").tobytes() for s, i in self.special.items()}
+            self.forget()
             new = {s for row in cut for stretches in row for s in stretches}.difference(self._known)
         found = [_PIECES.findall(s) for s in new]
         pieces = list({p for ps in found for p in ps})
@@ -162,14 +166,17 @@ def _rows(tokenizer_file: str):
 
     def run(batches):
         pairs = byte_pairs(tokenizer_file)
-        for batch in batches:
-            for a in range(0, batch.num_rows, 500):
-                part = batch.slice(a, 500)
-                ids = pairs.encode([text or "" for text in part.column("text").to_pylist()])
-                decoded = [hashlib.sha256(pairs.decode(i).encode("utf-8")).hexdigest() for i in ids]
-                at = part.schema.get_field_index("text")
-                part = part.set_column(at, "token_ids", pa.array(ids, pa.list_(pa.int32())))
-                yield part.append_column("decoded_sha256", pa.array(decoded, pa.string()))
+        try:
+            for batch in batches:
+                for a in range(0, batch.num_rows, 500):
+                    part = batch.slice(a, 500)
+                    ids = pairs.encode([text or "" for text in part.column("text").to_pylist()])
+                    decoded = [hashlib.sha256(pairs.decode(i).encode("utf-8")).hexdigest() for i in ids]
+                    at = part.schema.get_field_index("text")
+                    part = part.set_column(at, "token_ids", pa.array(ids, pa.list_(pa.int32())))
+                    yield part.append_column("decoded_sha256", pa.array(decoded, pa.string()))
+        finally:
+            pairs.forget()  # the worker lives on and serves other jobs
 
     return run
 
