@@ -5,6 +5,10 @@ vectors over the benchmark's words, projected on the leading right singular vect
 matrix of the whole corpus and the benchmark. Its columns have unit length, so rare words count, and
 the benchmark has as much weight as the corpus, so its passages keep their place. A window near a passage is a candidate; it counts if it holds most of the passage's
 words in their order and most of the words that tell the passage from others.
+
+Common words tell nothing, and a passage that is copied often has only common words. So windows are
+also searched for the pairs of adjacent words of each passage, however common: one with most of a
+passage's pairs counts if it holds most of its words in order.
 """
 
 from __future__ import annotations
@@ -25,10 +29,12 @@ PIECE_WORDS = 45
 PIECES_AT_ONCE, WORDS_AT_ONCE = 500, 8_000
 #: Singular vectors beyond one for each piece.
 MORE_VECTORS = 32
-#: Words in more than this share of all steps tell nothing and are left out.
-COMMON = 0.05
+#: Words in more than this share of all steps, and in more than this many, have no weight in the vectors.
+COMMON, COMMON_STEPS = 0.05, 20
+#: Steps that a passage can touch, and steps searched for word pairs at once, which bounds a task's memory.
+REACH_STEPS, PAIR_STEPS = WINDOW_STEPS + 2, 1_000
 
-#: A candidate window must be this near; a leak holds these shares of all words, in order, and of the telling words.
+#: A candidate window must be this near; a leak holds these shares of all words, in order, and of the telling words or pairs.
 LEAST_COSINE, LEAST_ORDERED, LEAST_TELLING = 0.2, 0.55, 0.5
 
 
@@ -48,7 +54,7 @@ class Steps:
         self.first = np.concatenate([[0], np.cumsum(-(-sizes // STEP_WORDS))])
         row = np.repeat(np.arange(len(sizes)), np.diff(np.searchsorted(known, self.offsets)))
         self.step = self.first[row] + (known - self.offsets[row]) // STEP_WORDS
-        self.term = at
+        self.term, self.place, self.row = at, known, row
         self.count = int(self.first[-1])
 
 
@@ -90,7 +96,7 @@ def _corpus_basis(docs: DataFrame, vocabulary: np.ndarray, pieces: list[np.ndarr
     seen = np.zeros(n + 1)
     seen[counts["term"].to_numpy()] = counts["seen"].to_numpy()
     steps = max(seen[-1], 1)
-    weight = np.where(seen[:-1] <= COMMON * steps, np.log((1 + steps) / (1 + seen[:-1])), 0).astype(np.float32)
+    weight = np.where(seen[:-1] <= max(COMMON * steps, COMMON_STEPS), np.log1p(steps / (1 + seen[:-1])), 0).astype(np.float32)
 
     even = np.where(weight > 0, 1 / np.sqrt(np.maximum(seen[:-1], 1)), 0).astype(np.float32)
     rank = len(pieces) + MORE_VECTORS
@@ -139,6 +145,53 @@ def _corpus_basis(docs: DataFrame, vocabulary: np.ndarray, pieces: list[np.ndarr
     return weight, basis.astype(np.float32)
 
 
+class Pairs:
+    """The pairs of adjacent words of all passages; a passage of one word counts as a pair by itself."""
+
+    def __init__(self, terms: list[np.ndarray], words: int):
+        self.words = words
+        self.alone = np.zeros(words, bool)
+        self.alone[[t[0] for t in terms if len(t) == 1]] = True
+        self.of = [np.unique(t[:-1] * words + t[1:]) if len(t) > 1 else t + words * words for t in terms]
+        self.fewest = np.array([LEAST_TELLING * len(pairs) for pairs in self.of])
+        piece = np.repeat(np.arange(len(terms)), [len(pairs) for pairs in self.of])
+        pairs = np.concatenate(self.of)
+        order = np.argsort(pairs, kind="stable")
+        self.piece = piece[order]
+        self.known, self.begin = np.unique(pairs[order], return_index=True)
+        self.owners = np.diff(np.r_[self.begin, len(pairs)])
+
+    def inside(self, cut: Steps) -> tuple[np.ndarray, np.ndarray]:
+        """Step and number of each known pair in a batch, once a step, in order of steps."""
+        next_to = np.flatnonzero((np.diff(cut.place) == 1) & (np.diff(cut.row) == 0))
+        single = np.flatnonzero(self.alone[cut.term])
+        code = np.r_[cut.term[next_to] * self.words + cut.term[next_to + 1], cut.term[single] + self.words * self.words]
+        step = np.r_[cut.step[next_to], cut.step[single]]
+        at = np.minimum(np.searchsorted(self.known, code), len(self.known) - 1)
+        same = self.known[at] == code
+        return np.divmod(np.unique(step[same] * len(self.known) + at[same]), len(self.known))
+
+    def candidates(self, cut: Steps):
+        """Row, first step and passage wherever the steps that a passage can touch hold enough of its pairs."""
+        steps, pairs = self.inside(cut)
+        for a in range(0, cut.count, PAIR_STEPS):
+            lo, hi = np.searchsorted(steps, [a, a + PAIR_STEPS + REACH_STEPS - 1])
+            if lo == hi:
+                continue
+            owners = self.owners[pairs[lo:hi]]
+            ends = np.cumsum(owners)
+            owner = self.piece[np.repeat(self.begin[pairs[lo:hi]] - ends + owners, owners) + np.arange(ends[-1])]
+            width = PAIR_STEPS + 2 * REACH_STEPS
+            key, held = np.unique(owner * width + np.repeat(steps[lo:hi] - a, owners), return_counts=True)
+            piece, step = np.divmod(key, width)
+            row = np.searchsorted(cut.first, step + a, "right") - 1
+            reach = np.minimum(REACH_STEPS, cut.first[row + 1] - a - step)
+            sums = np.r_[0, np.cumsum(held)]
+            enough = sums[np.searchsorted(key, key + reach)] - sums[:-1] >= self.fewest[piece]
+            enough &= step < PAIR_STEPS
+            yield from zip(row[enough].tolist(), (step[enough] + a).tolist(), piece[enough].tolist())
+
+
 def _search(items: list[int], pieces: list[np.ndarray], vocabulary: np.ndarray, weight: np.ndarray, basis: np.ndarray):
     terms = [np.searchsorted(vocabulary, p) for p in pieces]
     latent = np.stack([(basis[t] * weight[t, None]).sum(axis=0) for t in terms])
@@ -149,6 +202,8 @@ def _search(items: list[int], pieces: list[np.ndarray], vocabulary: np.ndarray,
     fewest = min(LEAST_TELLING * len(t) for t in telling)
     score = (basis * weight[:, None]) @ latent.T
     lists = [p.tolist() for p in pieces]
+    pairs = Pairs(terms, len(vocabulary))
+    pair_sets = [set(zip(p, p[1:])) or {(p[0],)} for p in lists]
 
     def check(words: np.ndarray, piece: int) -> float:
         window = words.tolist()
@@ -156,9 +211,26 @@ def _search(items: list[int], pieces: list[np.ndarray], vocabulary: np.ndarray,
             return 0.0
         return longest_common_subsequence(lists[piece], window) / len(lists[piece])
 
+    def copies(cut: Steps):
+        for r, step, piece in pairs.candidates(cut):
+            start = cut.offsets[r] + (step - cut.first[r]) * STEP_WORDS
+            window = cut.words[start:min(cut.offsets[r + 1], start + REACH_STEPS * STEP_WORDS)].tolist()
+            held = pair_sets[piece].intersection(zip(window, window[1:]) if len(lists[piece]) > 1 else zip(window))
+            if len(held) < pairs.fewest[piece]:
+                continue
+            ordered = longest_common_subsequence(lists[piece], window) / len(lists[piece])
+            if ordered >= LEAST_ORDERED:
+                lo, hi = np.searchsorted(cut.step, [step, min(step + REACH_STEPS, cut.first[r + 1])])
+                inside = cut.term[lo:hi]
+                length = np.sqrt((weight[inside] ** 2).sum())
+                yield (r, items[piece]), (ordered, float(score[inside, piece].sum() / max(length, size[piece])))
+
     def run(batches):
         for batch in text_slices(batches, "text"):
             cut = Steps(batch.column("text"), vocabulary)
+            found: dict[tuple[int, int], tuple[float, float]] = {}
+            for key, scores in copies(cut):
+                found[key] = max(found.get(key, (0.0, 0.0)), scores)
             known = np.bincount(cut.step, weight[cut.term] ** 2, minlength=cut.count)
             row = np.repeat(np.arange(batch.num_rows), np.diff(cut.first))
             within = np.arange(cut.count) - cut.first[row]
@@ -171,11 +243,8 @@ def _search(items: list[int], pieces: list[np.ndarray], vocabulary: np.ndarray,
             around = telling_words[np.minimum(ahead + 1, cut.first[row + 1])] \
                 - telling_words[np.maximum(np.arange(cut.count) - 1, cut.first[row])]
             near = np.flatnonzero((length >= LEAST_COSINE * size.min()) & (around >= fewest))
-            if not len(near):
-                continue
             weighted = weight[cut.term] > 0
             step_of, term_of = cut.step[weighted], cut.term[weighted]
-            found: dict[tuple[int, int], tuple[float, float]] = {}
             for a in range(0, len(near), 20_000):
                 b = min(a + 20_000, len(near))
                 held = near[a:b, None] + np.arange(WINDOW_STEPS)

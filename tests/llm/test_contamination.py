@@ -45,3 +45,31 @@ def test_planted_passages(spark):
     assert set(found) - {(902, 0)} == planted
     assert benchmark_leaks(documents.limit(0), benchmark).count() == 0
     assert benchmark_leaks(documents, benchmark.limit(0)).count() == 0
+
+
+def test_one_short_document(spark):
+    passage = "a quiet harbour town keeps its lanterns lit through the long winter nights for late boats"
+    benchmark = spark.createDataFrame([(1, passage), (2, "seven bright kites over an old stone bridge")], "item_id bigint, text string")
+    for text in (passage, f"They say {passage.replace('long', 'cold')}, and so it is."):
+        docs = spark.createDataFrame([(5, text)], "doc_id bigint, text string")
+        assert [(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()] == [(5, 1)]
+
+
+def test_passages_copied_everywhere(spark):
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(n)] for n in (59, 12, 1, *[40] * 30)]
+    docs, planted = [], set()
+    for doc in range(600):
+        # the words around a copy are rare ones of other passages, which outweigh it
+        text = [rng.choice(items[rng.randrange(3, 33)]) for _ in range(rng.choice((0, 30, 80)))]
+        if doc % 3 < 2:
+            at = rng.randrange(len(text) + 1)
+            text[at:at] = items[doc % 3]
+            planted.add((doc, doc % 3))
+        else:
+            text += items[2]
+            planted.add((doc, 2))
+        docs.append((doc, " ".join(text)))
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id bigint, text string")
+    found = [(r.doc_id, r.item_id) for r in benchmark_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()]
+    assert sorted(found) == sorted(planted)
