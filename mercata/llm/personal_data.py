@@ -21,6 +21,14 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of an account number in each country that uses them.
+_IBAN_SIZE = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 _SOCIAL_SECURITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
@@ -61,6 +69,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    m = _IBAN.search(text)
+    while m:
+        start, size = m.start(), _IBAN_SIZE.get(m[0][:2])
+        # upper-case words or another number may follow, so the country's length sets the end
+        places = [k for k in range(start, m.end()) if text[k] != " "][:size]
+        end = places[-1] + 1
+        if len(places) == size and (end == m.end() or text[end] == " ") and mod_97(text[start:end].replace(" ", "")):
+            yield start, end
+        else:
+            end = start + 1  # what the pattern took may hold the start of a number
+        m = _IBAN.search(text, end)
+
+
 def _context_score(kind: str, text: str, start: int, end: int) -> float:
     near = text[max(0, start - _NEAR):end + _NEAR].lower()
     return _START[kind] + 0.3 * any(w in near for w in _FOR[kind]) - 0.5 * any(w in near for w in _AGAINST)
@@ -79,14 +101,9 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
     for m in _PHONE.finditer(text):
         if 10 <= len(_NOT_DIGITS.sub("", m[0])) <= 15:
             found.append((*m.span(), "phone"))
-    for kind, pattern in (("iban", _IBAN), ("social_security", _SOCIAL_SECURITY)):
-        for m in pattern.finditer(text):
-            start, end = m.span()
-            if kind == "iban":
-                # upper-case words may follow the number, so shorter ends are tried as well
-                ends = [start + k for k in range(end - start, 14, -1) if start + k == end or text[start + k] == " "]
-                end = next((e for e in ends if mod_97(text[start:e].replace(" ", ""))), None)
-            if end and _context_score(kind, text, start, end) >= _ENOUGH:
+    for kind, spans in (("iban", _ibans(text)), ("social_security", (m.span() for m in _SOCIAL_SECURITY.finditer(text)))):
+        for start, end in spans:
+            if _context_score(kind, text, start, end) >= _ENOUGH:
                 found.append((start, end, kind))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 

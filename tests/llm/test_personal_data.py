@@ -54,6 +54,14 @@ def test_method_adds_confirmed_spans():
     assert mask("é mail a.b@c.de, call +49 30 1234567.") == "é mail <email>, call <phone>."
 
 
+def test_account_numbers_side_by_side():
+    # well-known example numbers, not real accounts
+    first, second = "GB29 NWBK 6016 1331 9268 19", "DE89 3704 0044 0532 0130 00"
+    assert find_spans(f"{first} {second}") == [(0, 27, "iban"), (28, 55, "iban")]
+    assert find_spans(f"PO12 IBAN {first}") == [(10, 37, "iban")]
+    assert mask(f"{first} {second} {first}") == "<iban> <iban> <iban>"
+
+
 def test_tables(spark):
     rows = [(1, None, 5), (1, "", 5), (2, "a@b.c 1.2.3.4", None), (2, "a@b.c 1.2.3.4", None), (None, "x", 0)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, spans int")
