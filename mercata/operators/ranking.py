@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
+#: Rows whose surroundings are collected in one task.
+_BLOCK_ROWS = 4096
 _BUCKET = "_rank_bucket"
 _LOCAL = "_rank_local"
 
@@ -104,3 +106,17 @@ def sequence_ids(df: DataFrame, order: list[Column], start, out: str = "id") ->
     numbered = sorted_df.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     return numbered.withColumn(out, (F.lit(start) + F.col("_offset") + local + 1).cast("bigint")) \
         .drop("_mid", "_part", "_offset")
+
+
+def with_surroundings(df: DataFrame, group: str, order: list[str], value: Column, window: int, out: str) -> DataFrame:
+    """Add the list of ``value`` over the ``window`` rows on either side, and the row itself, in each group's order.
+
+    Rows are numbered over all groups and cut into blocks; rows near a block's edge are also read
+    by the next one. So the lists do not depend on partitions, and no task holds a whole group.
+    """
+    at = F.col("_at")
+    numbered = sequence_ids(df, [F.col(c) for c in (group, *order)], -1, "_at")
+    blocks = F.sequence(F.floor(F.greatest(at - window, F.lit(0)) / _BLOCK_ROWS), F.floor((at + window) / _BLOCK_ROWS))
+    w = Window.partitionBy(group, "_block").orderBy("_at").rowsBetween(-window, window)
+    return numbered.withColumn("_block", F.explode(blocks)).withColumn(out, F.collect_list(value).over(w)) \
+        .where(F.col("_block") == F.floor(at / _BLOCK_ROWS)).drop("_at", "_block")
