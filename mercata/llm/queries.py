@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from .byte_pairs import token_digests
 from .contamination import benchmark_leaks
 from .hilbert_shards import document_shards
+from .importance import resample_towards
 from .personal_data import personal_data_spans
+from .phrases import collocations
+from .recursive_pairs import rank_token_digests
 from .shingle_join import near_duplicate_groups
 from .token_files import token_file_digests
 from .toxicity import document_toxicity
@@ -69,3 +72,18 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark texts."""
     return benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they read like the benchmark texts."""
+    return resample_towards(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_rank_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document by a rank file, with the decoded text's digest."""
+    return rank_token_digests(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(_table(spark, tables_dir, "documents"))
