@@ -8,7 +8,7 @@ lengths are counted side by side, and rare ones are never counted.
 
 from __future__ import annotations
 
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -48,16 +48,21 @@ def _words(part: pa.RecordBatch) -> tuple[pa.Array, pa.Array, np.ndarray]:
     return words, pc.binary_join_element_wise(lang, words, pa.scalar("\t", lang.type)), piece
 
 
-def _count(seen: np.ndarray | None, done: np.ndarray | None, first_cycle: bool, longest: int):
+def _count(seen: bytes | None, done: bytes | None, first_cycle: bool, longest: int):
     """Count the active phrases of one shard.
 
     A phrase is active when both parts are in ``seen`` and not both in ``done``, the bitmap one cycle ago.
+    Bitmaps travel compressed, since most hold few phrases.
     """
+    def bits(packed):
+        return None if packed is None else np.frombuffer(decompress(packed), np.uint8)
+
     def rows(keys, counts, length):
         return pa.RecordBatch.from_arrays([keys.cast(pa.string()), pa.array(np.full(len(keys), length, np.int32)),
                                            pa.array(counts.astype(np.int64))], ["phrase", "n_words", "n"])
 
     def run(batches):
+        often, finished = bits(seen), bits(done)
         for part in text_slices(batches, "text"):
             words, keys, piece = _words(part)
             # where phrases of the present length start, and their text
@@ -71,12 +76,12 @@ def _count(seen: np.ndarray | None, done: np.ndarray | None, first_cycle: bool,
                 found = np.flatnonzero(counts)
                 if len(found):
                     yield rows(phrases.take(pa.array(found)), counts[found], length)
-                if seen is None or length == longest or not len(codes):
+                if often is None or length == longest or not len(codes):
                     break
                 now, old = np.zeros(len(words) + 1, bool), np.zeros(len(words) + 1, bool)
-                now[start] = _has(seen, phrases)[codes]
-                if done is not None:
-                    old[start] = _has(done, phrases)[codes]
+                now[start] = _has(often, phrases)[codes]
+                if finished is not None:
+                    old[start] = _has(finished, phrases)[codes]
                 # both parts often enough, and the last word in the same piece
                 last = start + length
                 grows = now[start] & now[start + 1] & (piece[np.minimum(last, len(piece) - 1)] == piece[start]) & (last < len(piece))
@@ -87,7 +92,7 @@ def _count(seen: np.ndarray | None, done: np.ndarray | None, first_cycle: bool,
     return run
 
 
-def _bitmap(frequent: DataFrame) -> np.ndarray:
+def _bitmap(frequent: DataFrame) -> bytes:
     """Checksums of all phrases in a bitmap of fixed size, put together on the cluster."""
     at = F.crc32(F.col("phrase").cast("binary")).bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
     blocks = frequent.groupBy(F.shiftright(at, _BLOCK_BITS).alias("block")) \
@@ -96,7 +101,7 @@ def _bitmap(frequent: DataFrame) -> np.ndarray:
     size = 1 << (_BLOCK_BITS - 3)
     for block, bits in blocks.collect():
         out[block * size:(block + 1) * size] = np.frombuffer(bits, np.uint8)
-    return out
+    return compress(out, 1)
 
 
 def phrase_counts(docs: DataFrame, min_count: int, longest: int = 5, shards: int = 4) -> DataFrame:
@@ -111,11 +116,11 @@ def phrase_counts(docs: DataFrame, min_count: int, longest: int = 5, shards: int
                 (F.monotonically_increasing_id() % shards).alias("shard")) \
         .write.partitionBy("shard").parquet(f"{path}/texts")
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{path}/texts")
-    seen: list[np.ndarray] = []
+    seen: list[bytes] = []
     while True:
         step = len(seen)
         now, done = seen[-1] if seen else None, seen[step - 1 - shards] if step > shards else None
-        if step > shards and np.array_equal(now, done):
+        if step > shards and now == done:
             return totals
         texts.where(F.col("shard") == step % shards).select("lang", "text") \
             .mapInArrow(_count(now, done, step < shards, longest), "phrase string, n_words int, n bigint") \
