@@ -21,7 +21,6 @@ from ..session import scratch_dir
 from .words import text_slices
 
 PIECE_ENDS = r"[.,;:!?\n\v\f\r]"
-WORD_ENDS = r"[ \t]"
 #: The set of phrases seen often enough is sent to the tasks as a bitmap of checksums. A phrase that only
 #: shares its checksum with such a one is counted needlessly; results do not change.
 _FILTER_BITS = 26
@@ -35,17 +34,17 @@ def _has(seen: np.ndarray, phrases: pa.Array) -> np.ndarray:
 
 
 def _words(part: pa.RecordBatch) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """The words of some texts, the same behind their language and a tab, and the piece each is in."""
-    def split(strings, pattern):
-        rows = pc.split_pattern_regex(strings, pattern)
+    """The words of some texts, and the language and piece that each is in."""
+    def split(rows):
         return rows.flatten(), np.repeat(np.arange(len(rows)), pc.list_value_length(rows).to_numpy(zero_copy_only=False))
 
-    pieces, text = split(pc.ascii_lower(part.column("text").cast(pa.large_string()).fill_null("")), PIECE_ENDS)
-    words, piece = split(pieces, WORD_ENDS)
+    lowered = pc.ascii_lower(part.column("text").cast(pa.large_string()).fill_null(""))
+    pieces, text = split(pc.split_pattern_regex(pc.replace_substring(lowered, "\t", " "), PIECE_ENDS))
+    words, piece = split(pc.split_pattern(pieces, " "))
     real = pc.not_equal(words, "")
     words, piece = words.filter(real), piece[real.to_numpy(zero_copy_only=False)]
-    lang = part.column("lang").cast(pa.large_string()).take(pa.array(text[piece]))
-    return words, pc.binary_join_element_wise(lang, words, pa.scalar("\t", lang.type)), piece
+    lang = part.column("lang").cast(pa.large_string())
+    return words, lang.take(pa.array(text[piece])), piece
 
 
 def _count(seen: bytes | None, done: bytes | None, first_cycle: bool, longest: int):
@@ -64,7 +63,11 @@ def _count(seen: bytes | None, done: bytes | None, first_cycle: bool, longest: i
     def run(batches):
         often, finished = bits(seen), bits(done)
         for part in text_slices(batches, "text"):
-            words, keys, piece = _words(part)
+            words, langs, piece = _words(part)
+            if first_cycle:
+                all_words = langs.dictionary_encode()
+                yield rows(all_words.dictionary, np.bincount(all_words.indices.to_numpy()), 0)
+            keys = pc.binary_join_element_wise(langs, words, pa.scalar("", words.type))
             # where phrases of the present length start, and their text
             start = np.arange(len(words))
             for length in range(1, longest + 1):
@@ -104,30 +107,36 @@ def _bitmap(frequent: DataFrame) -> bytes:
     return compress(out, 1)
 
 
-def phrase_counts(docs: DataFrame, min_count: int, longest: int = 5, shards: int = 4) -> DataFrame:
+def phrase_counts(docs: DataFrame, min_count: int, longest: int = 5, shards: int = 2) -> DataFrame:
     """``phrase`` (behind its language and a tab), ``n_words`` and ``n``.
 
-    Holds the exact count of every single word and of every longer phrase that occurs ``min_count`` times.
-    Phrases that occur less often may be missing or counted in part.
+    Holds every phrase of up to ``longest`` words that occurs ``min_count`` times, with its exact count. A
+    phrase without words counts all words of its language.
     """
     spark = docs.sparkSession
     path = scratch_dir(spark, "phrases")
-    docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"),
+    docs.select(F.concat(F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.lit("\t")).alias("lang"),
+                F.col("text").cast("string").alias("text"),
                 (F.monotonically_increasing_id() % shards).alias("shard")) \
         .write.partitionBy("shard").parquet(f"{path}/texts")
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{path}/texts")
+    columns = "phrase string, n_words int, n bigint, since int"
+    counts = spark.createDataFrame([], columns)
+    frequent = (F.col("n_words") == 0) | (F.col("n") >= min_count)
     seen: list[bytes] = []
     while True:
         step = len(seen)
         now, done = seen[-1] if seen else None, seen[step - 1 - shards] if step > shards else None
         if step > shards and now == done:
-            return totals
+            return counts.where(frequent).select("phrase", "n_words", "n")
         texts.where(F.col("shard") == step % shards).select("lang", "text") \
             .mapInArrow(_count(now, done, step < shards, longest), "phrase string, n_words int, n bigint") \
-            .groupBy("phrase", "n_words").agg(F.sum("n").alias("n")).write.parquet(f"{path}/counts/step={step}")
-        totals = spark.read.schema("phrase string, n_words int, n bigint").parquet(f"{path}/counts") \
-            .groupBy("phrase", "n_words").agg(F.sum("n").alias("n"))
-        seen.append(_bitmap(totals.where((F.col("n") >= min_count) & (F.col("n_words") < longest))))
+            .withColumn("since", F.lit(step)).unionByName(counts) \
+            .groupBy("phrase", "n_words").agg(F.sum("n").alias("n"), F.min("since").alias("since")) \
+            .where(frequent | (F.col("since") + shards - 1 > step)) \
+            .write.parquet(f"{path}/counts-{step}")  # without the rare phrases that have had their cycle
+        counts = spark.read.schema(columns).parquet(f"{path}/counts-{step}")
+        seen.append(_bitmap(counts.where((F.col("n") >= min_count) & (F.col("n_words") < longest))))
 
 
 def _part(first, size):
@@ -148,8 +157,8 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     name = F.substring_index("phrase", "\t", -1)
     split = counts.select(F.col("phrase").alias("key"), "n_words", "n", name.alias("phrase"),
                           F.expr("left(phrase, length(phrase) - length(substring_index(phrase, '\t', -1)) - 1)").alias("lang"))
-    n_words = split.where("n_words = 1").groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = split.where(F.col("n") >= min_count).select("key", F.col("n").alias("a"), "n_words", "phrase", "lang")
+    n_words = split.where("n_words = 0").select("lang", F.col("n").alias("total"))
+    frequent = split.where("n_words > 0").select("key", F.col("n").alias("a"), "n_words", "phrase", "lang")
     longer = frequent.where("n_words > 1").withColumn("words", F.split("phrase", " "))
 
     cuts = longer.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1))) \

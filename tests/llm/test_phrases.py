@@ -60,7 +60,7 @@ def test_collocations_equal_a_plain_count(spark, docs):
 
 @pytest.mark.parametrize("shards", [1, 3])
 def test_counts_do_not_depend_on_shards(spark, docs, shards):
-    rows = phrase_counts(spark.createDataFrame(docs, "lang string, text string"), 30, shards=shards).where("n >= 30").collect()
+    rows = phrase_counts(spark.createDataFrame(docs, "lang string, text string"), 30, shards=shards).where("n_words > 0").collect()
     f = {f"{lang}\t{' '.join(p)}": n for lang, counts in count_all(docs).items() for p, n in counts.items() if n >= 30}
     assert {r.phrase: r.n for r in rows} == f
 
