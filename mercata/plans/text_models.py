@@ -1,9 +1,8 @@
 """Text classifiers: an SMS spam vote of five naive Bayes models, and disaster-tweet scoring.
 
 Both prepare text the same way (clean, tokenise, drop stop words, base forms, keep terms of
-two or more letters) and vectorise with TF-IDF fitted on training rows only
-(:mod:`mercata.operators.vectorize`). Models are MLlib estimators; each fit is a Spark job
-over the training rows and only the model's bounded state reaches the driver.
+two or more letters) and weigh terms by TF-IDF fitted on training rows only. The naive Bayes
+models are tables (:mod:`mercata.operators.naive_bayes`); the forest is MLlib's, on sparse vectors.
 """
 
 from __future__ import annotations
@@ -11,18 +10,19 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import min_length
 from ..operators import metrics
+from ..operators.naive_bayes import fit_gaussian, predict_gaussian
 from ..operators.sampling import first_per_class, train_test_split, undersample_majority
 from ..operators.vectorize import fit_tfidf, transform
-from ..session import scratch_dir
+from ..session import scratch_dir, stored
 from ..sources.csv_io import csv_sink
 from ..sources.tables import read_table
-from .text_prep import preprocess_tokens
+from .text_prep import preprocess_tokens, tfidf_fit, tfidf_transform
 
 MEMBERS = 5
 
@@ -32,47 +32,51 @@ def prepared_messages(spark: SparkSession, tables_dir: str, channel: str) -> Dat
     return m.withColumn("terms", min_length(preprocess_tokens("text"), 2))
 
 
-def sms_spam_vote_ensemble(spark: SparkSession, tables_dir: str, test_share: float = 0.2,
-                           out_dir: str | None = None) -> DataFrame:
-    """Classify SMS as ham (1) or spam (0) by a majority vote of five Gaussian naive Bayes models.
+def spam_votes(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> DataFrame:
+    """``model, msg_id, label, prediction`` of five Gaussian naive Bayes models and of their majority vote.
 
-    Test rows are the first ``ceil(test_share)`` of each class by ``msg_id``. The remaining
-    ham, in ``msg_id`` order, is cut into five consecutive shards of ``floor(h / 5)`` rows;
-    each shard with all remaining spam trains one member. The vote predicts ham when at
-    least three members do. Writes per-class precision, recall, F1 and support of every
-    member and of the vote to ``<out>/report``.
+    Ham is 1 and spam 0. Test rows are the first ``ceil(test_share)`` of each class by ``msg_id``. The
+    remaining ham, in ``msg_id`` order, is cut into five consecutive shards of ``floor(h / 5)`` rows; each
+    shard with all remaining spam trains one member. The vote is ham when at least three members say so.
     """
-    out = out_dir or scratch_dir(spark, "sms-vote")
     sms = prepared_messages(spark, tables_dir, "sms").where(F.col("category").isin("ham", "spam")) \
         .withColumn("label", F.when(F.col("category") == "ham", 1).otherwise(0))
-    ranked = first_per_class(sms.select("msg_id", "label", "terms"), "label", "msg_id", test_share)
-    ranked = ranked.withColumn("is_test", F.col("_pos") <= F.col("_cut")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    train = ranked.where(~F.col("is_test"))
-    ham_left = ranked.where((F.col("label") == 1) & ~F.col("is_test")).count()
-    shard_size = ham_left // MEMBERS
+    ranked = stored(first_per_class(sms.select("msg_id", "label", "terms"), "label", "msg_id", test_share)
+                    .withColumn("is_test", F.col("_pos") <= F.col("_cut")), "sms")
+    train, test = ranked.where(~F.col("is_test")), ranked.where("is_test")
+    shard_size = train.where("label = 1").count() // MEMBERS
     shard = F.floor((F.col("_pos") - F.col("_cut") - 1) / F.lit(max(shard_size, 1))).cast("int")
-    model = fit_tfidf(train, "terms")
-    vec = transform(model, ranked).withColumn("shard", F.when(F.col("label") == 1, shard)) \
-        .withColumn("label_d", F.col("label").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
-    test = vec.where(F.col("is_test"))
-    preds = []
-    for s in range(MEMBERS):
-        rows = vec.where(~F.col("is_test") & ((F.col("label") == 0) | (F.col("shard") == s)))
-        nb = NaiveBayes(modelType="gaussian", featuresCol="features", labelCol="label_d").fit(rows)
-        preds.append(nb.transform(test).select(F.lit(f"member_{s + 1}").alias("model"), "msg_id", "label",
-                                               F.col("prediction").cast("int").alias("prediction")))
-    members = preds[0]
-    for p in preds[1:]:
-        members = members.unionByName(p)
-    members = members.persist(StorageLevel.MEMORY_AND_DISK)
-    vote = members.groupBy("msg_id", "label").agg(
-        (F.sum("prediction") * 2 > MEMBERS).cast("int").alias("prediction"))
-    report = metrics.classification_report(
-        members.unionByName(vote.select(F.lit("vote").alias("model"), "msg_id", "label", "prediction")),
-        ["model"], [0, 1])
-    report.write.mode("overwrite").parquet(os.path.join(out, "report"))
-    return vote.select("msg_id", "label", "prediction")
+    weights = stored(tfidf_transform(ranked, "msg_id", "terms", tfidf_fit(train, "msg_id", "terms"))
+                     .withColumnRenamed("msg_id", "id"), "sms-weights")
+    model = fit_gaussian(train.select(F.col("msg_id").alias("id"), F.when(F.col("label") == 1, shard).alias("shard"), "label"),
+                         weights, MEMBERS)
+    found = predict_gaussian(model, test.select(F.col("msg_id").alias("id")), weights)
+    members = stored(found.join(test.select(F.col("msg_id").alias("id"), "label"), "id").select(
+        F.concat(F.lit("member"), F.col("member") + 1).alias("model"), F.col("id").alias("msg_id"), "label", "prediction"), "sms-members")
+    vote = members.groupBy("msg_id", "label").agg((F.sum("prediction") * 2 > MEMBERS).cast("int").alias("prediction"))
+    return members.unionByName(vote.withColumn("model", F.lit("vote")))
+
+
+def spam_report(votes: DataFrame) -> DataFrame:
+    """Precision, recall, F1 and support per model and class, with accuracy and averages."""
+    return metrics.classification_report(votes, ["model"], {0: "spam", 1: "ham"})
+
+
+def sms_spam_vote_ensemble(spark: SparkSession, tables_dir: str, test_share: float = 0.2,
+                           out_dir: str | None = None) -> DataFrame:
+    """Classify SMS as ham (1) or spam (0) by the majority vote of :func:`spam_votes`.
+
+    Writes the :func:`spam_report` of every member and of the vote to ``<out>/report``.
+    """
+    out = out_dir or scratch_dir(spark, "sms-vote")
+    votes = spam_votes(spark, tables_dir, test_share)
+    spam_report(votes).write.mode("overwrite").parquet(os.path.join(out, "report"))
+    return votes.where("model = 'vote'").select("msg_id", "label", "prediction")
+
+
+def sms_spam_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each of the five spam models, and their vote, tells ham from spam."""
+    return spam_report(spam_votes(spark, tables_dir))
 
 
 def tweet_disaster_scoring(spark: SparkSession, tables_dir: str, seed: int = 42, trees: int = 100,
@@ -94,10 +98,15 @@ def tweet_disaster_scoring(spark: SparkSession, tables_dir: str, seed: int = 42,
     model = fit_tfidf(train, "terms")
     vec = transform(model, split).persist(StorageLevel.MEMORY_AND_DISK)
     vtrain, vtest = vec.where(~F.col("is_test")), vec.where(F.col("is_test"))
-    nb = NaiveBayes(modelType="gaussian", featuresCol="features", labelCol="label").fit(vtrain)
+    weights = stored(tfidf_transform(split, "msg_id", "terms", tfidf_fit(train, "msg_id", "terms"))
+                     .withColumnRenamed("msg_id", "id"), "tweet-weights")
+    ids = split.select(F.col("msg_id").alias("id"), "is_test", F.col("target").alias("label"))
+    bayes = predict_gaussian(fit_gaussian(ids.where(~F.col("is_test")).withColumn("shard", F.lit(None).cast("int")), weights),
+                             ids.where("is_test"), weights)
     forest = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="sqrt", maxDepth=12, seed=seed,
                                     featuresCol="features", labelCol="label").fit(vtrain)
-    holdout = nb.transform(vtest).select(F.lit("naive_bayes").alias("model"), "msg_id", "label", "prediction") \
+    holdout = bayes.join(ids, "id").select(F.lit("naive_bayes").alias("model"), F.col("id").alias("msg_id"),
+                                           F.col("label").cast("double").alias("label"), F.col("prediction").cast("double").alias("prediction")) \
         .unionByName(forest.transform(vtest).select(F.lit("forest").alias("model"), "msg_id", "label", "prediction"))
     holdout = holdout.persist(StorageLevel.MEMORY_AND_DISK)
     metrics.binary_scores(holdout, ["model"]).write.mode("overwrite").parquet(os.path.join(out, "holdout", "scores"))

@@ -2,11 +2,54 @@
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from mercata.operators.metrics import classification_report
+from mercata.operators.naive_bayes import fit_gaussian, predict_gaussian
 from mercata.plans import text_models
 
 
+def test_model_tables_equal_a_dense_model(spark):
+    """Three members that share one class, and documents without terms or with a shard of no member."""
+    rng = np.random.default_rng(4)
+    n, n_terms, members = 240, 30, 3
+    x = np.where(rng.random((n, n_terms)) < 0.2, rng.random((n, n_terms)), 0)
+    x[:5] = 0
+    x[:, -1] = 0
+    label = rng.integers(0, 2, n)
+    x[label == 1, :4] *= 3
+    shard = np.where(label == 1, rng.integers(0, members + 1, n), -1)
+    docs = spark.createDataFrame([(i, None if s < 0 else int(s), int(y)) for i, (s, y) in enumerate(zip(shard, label))],
+                                 "id bigint, shard int, label int")
+    weights = spark.createDataFrame([(int(i), f"t{t}", float(x[i, t])) for i, t in np.argwhere(x)], "id bigint, term string, weight double")
+    expected = []
+    seen = x[:, x.any(axis=0)]
+    for m in range(members):
+        rows = (label == 0) | (shard == m)
+        least, scores = 1e-9 * seen[rows].var(axis=0).max(), []
+        for c in (0, 1):
+            part = seen[rows & (label == c)]
+            variance = part.var(axis=0) + least
+            scores.append(np.log(len(part) / rows.sum()) - 0.5 * (np.log(2 * np.pi * variance) + (seen - part.mean(axis=0)) ** 2 / variance).sum(axis=1))
+        expected += [(m, i, int(b > a)) for i, (a, b) in enumerate(zip(*scores))]
+    found = predict_gaussian(fit_gaussian(docs, weights, members), docs, weights)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_report_by_hand(spark):
+    """Labels and predictions made up for the test; class 2 never occurs."""
+    preds = spark.createDataFrame([("a", 0, 0), ("a", 0, 1), ("a", 1, 1), ("a", 0, 0), ("b", 1, 0)], "model string, label int, prediction int")
+    rows = {(r.model, r.label): tuple(r)[2:] for r in classification_report(preds, ["model"], {0: "no", 1: "yes", 2: "never"}).collect()}
+    assert len(rows) == 12
+    assert rows["a", "no"] == (1.0, 2 / 3, 0.8, 3) and rows["a", "yes"] == (0.5, 1.0, 2 / 3, 1) and rows["a", "never"] == (0, 0, 0, 0)
+    assert rows["a", "accuracy"] == (None, None, 0.75, 4)
+    assert rows["a", "macro avg"] == pytest.approx((0.5, 5 / 9, (0.8 + 2 / 3) / 3, 4))
+    assert rows["a", "weighted avg"] == pytest.approx((0.875, 0.75, (3 * 0.8 + 2 / 3) / 4, 4))
+    assert rows["b", "no"] == (0, 0, 0, 0) and rows["b", "accuracy"][2] == 0
+
+
 def test_sms_vote(spark, sf001, tmp_path):
     out = text_models.sms_spam_vote_ensemble(spark, sf001, out_dir=str(tmp_path)).toPandas()
     sms = spark.read.parquet(f"{sf001}/messages.parquet").where("channel = 'sms' AND category IN ('ham','spam')")
@@ -15,7 +58,12 @@ def test_sms_vote(spark, sf001, tmp_path):
     assert out["msg_id"].is_unique
     assert (out["label"] == out["prediction"]).mean() > 0.8
     report = spark.read.parquet(str(tmp_path / "report")).toPandas()
-    assert set(report["model"]) == {f"member_{i}" for i in range(1, 6)} | {"vote"}
+    assert set(report["model"]) == {f"member{i}" for i in range(1, 6)} | {"vote"} and len(report) == 30
+    vote = report[report["model"] == "vote"].set_index("label")
+    right = out["label"] == out["prediction"]
+    assert vote.loc["accuracy", "f1"] == right.mean() == pytest.approx(vote.loc["weighted avg", "recall"])
+    assert vote.loc["spam", "support"] == (out["label"] == 0).sum()
+    assert vote.loc["ham", "recall"] == right[out["label"] == 1].mean()
 
 
 def test_tweet_scoring(spark, sf001, tmp_path):
