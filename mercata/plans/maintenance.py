@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from ..operators.quality import (count_duplicate_keys, count_orphans, count_too_long, duplicate_key_rows,
                                  orphan_rows)
 from ..operators.ranking import sequence_ids
+from ..operators.referential import Reference, cascade_delete, publish_tables
 from ..session import scratch_dir
 from ..sources.tables import MARKETPLACE_TABLES, latest_versions, line_total, read_table
 from .marketplace_queries import parse_text_date
@@ -164,26 +164,20 @@ def cascade_delete_orders(spark: SparkSession, tables_dir: str, status: str = "C
 
     Deleted orders are those whose latest version has ``status`` and an order date before
     ``before``; every version of them goes, and so do child rows naming them (orphans with
-    no order stay). The four surviving tables are written together into a new version
-    folder, and only then is ``_LATEST`` pointed at it, so readers see all four or none.
+    no order stay). The four surviving tables are published below ``out_dir`` as one version.
     """
     out = out_dir or scratch_dir(spark, "cascade-delete")
     cutoff = before if isinstance(before, dt.date) else dt.date.fromisoformat(str(before))
-    tables = {n: read_table(spark, tables_dir, n).distinct()
-              for n in ("purchase_orders", "order_items", "payments", "shippings")}
+    keys = {"purchase_orders": "order_id", "order_items": "order_item_id", "payments": "payment_id", "shippings": "shipping_id"}
+    tables = {n: read_table(spark, tables_dir, n).distinct() for n in keys}
     doomed = latest_versions(tables["purchase_orders"]) \
         .where((F.col("order_status") == status) & (F.col("order_date") < F.lit(cutoff))).select("order_id")
-    version = os.path.join(out, f"v-{uuid.uuid4().hex}")
-    counts = []
-    for n, df in tables.items():
-        kept = df.join(doomed, "order_id", "left_anti")
-        kept.write.mode("overwrite").parquet(os.path.join(version, n))
-        counts.append(df.agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(
-            spark.read.parquet(os.path.join(version, n)).agg(F.count(F.lit(1)).alias("rows_after")))
-            .select(F.lit(n).alias("table_name"), "rows_before", "rows_after"))
-    spark.createDataFrame([(os.path.basename(version),)], "version string").coalesce(1) \
-        .write.mode("overwrite").text(os.path.join(out, "_LATEST"))
-    return reduce(DataFrame.unionByName, counts)
+    references = [Reference(child, column, parent) for child, column, parent, _ in FOREIGN_KEYS if child in keys and parent in keys]
+    left, _ = cascade_delete(tables, keys, references, "purchase_orders", doomed)
+    written = publish_tables(spark, left, out)
+    return reduce(DataFrame.unionByName, [
+        tables[n].agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(written[n].agg(F.count(F.lit(1)).alias("rows_after")))
+        .select(F.lit(n).alias("table_name"), "rows_before", "rows_after") for n in keys])
 
 
 CASCADE_DELETE_ORDERS_SQL = """

@@ -18,13 +18,15 @@ def test_csv_keeps_white_space_empty_text_and_null(spark, tmp_path):
 
 def test_quarantined_rows_with_nulls_leave_the_clean_table(spark, odd_dir, tmp_path):
     tables = tmp_path / "in"
-    shutil.copytree(odd_dir, tables, copy_function=shutil.copyfile)
+    tables.mkdir()
+    for name in os.listdir(odd_dir):
+        if name != "order_items.parquet":
+            source = os.path.join(odd_dir, name)
+            (shutil.copytree if os.path.isdir(source) else shutil.copyfile)(source, tables / name)
     lines = spark.read.parquet(os.path.join(odd_dir, "order_items.parquet"))
     orphan = lines.limit(1).withColumns({"order_item_id": F.lit(-5).cast("bigint"), "order_id": F.lit(-5).cast("bigint"),
                                          "quantity": F.lit(None).cast("int")})
-    lines.unionByName(orphan).write.parquet(str(tmp_path / "lines"))
-    (tables / "order_items.parquet").rename(tables / "unused")
-    (tmp_path / "lines").rename(tables / "order_items.parquet")
+    lines.unionByName(orphan).write.parquet(str(tables / "order_items.parquet"))
     marketplace_ingest_validate(spark, str(tables), str(tmp_path / "out")).collect()
     assert spark.read.parquet(str(tmp_path / "out/tables/order_items")).where("order_item_id = -5").count() == 0
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
