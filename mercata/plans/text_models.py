@@ -22,14 +22,14 @@ from ..operators.vectorize import fit_tfidf, transform
 from ..session import scratch_dir, stored
 from ..sources.csv_io import csv_sink
 from ..sources.tables import read_table
-from .text_prep import preprocess_tokens, tfidf_fit, tfidf_transform
+from .text_prep import prepared_messages, tfidf_fit, tfidf_transform
 
 MEMBERS = 5
 
 
-def prepared_messages(spark: SparkSession, tables_dir: str, channel: str) -> DataFrame:
-    m = read_table(spark, tables_dir, "messages").where(F.col("channel") == channel)
-    return m.withColumn("terms", min_length(preprocess_tokens("text"), 2))
+def message_terms(spark: SparkSession, tables_dir: str, channel: str) -> DataFrame:
+    """Messages of a channel with the ``terms`` that the models weigh."""
+    return prepared_messages(spark, tables_dir).where(F.col("channel") == channel).withColumn("terms", min_length("tokens", 2))
 
 
 def spam_votes(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> DataFrame:
@@ -39,7 +39,7 @@ def spam_votes(spark: SparkSession, tables_dir: str, test_share: float = 0.2) ->
     remaining ham, in ``msg_id`` order, is cut into five consecutive shards of ``floor(h / 5)`` rows; each
     shard with all remaining spam trains one member. The vote is ham when at least three members say so.
     """
-    sms = prepared_messages(spark, tables_dir, "sms").where(F.col("category").isin("ham", "spam")) \
+    sms = message_terms(spark, tables_dir, "sms").where(F.col("category").isin("ham", "spam")) \
         .withColumn("label", F.when(F.col("category") == "ham", 1).otherwise(0))
     ranked = stored(first_per_class(sms.select("msg_id", "label", "terms"), "label", "msg_id", test_share)
                     .withColumn("is_test", F.col("_pos") <= F.col("_cut")), "sms")
@@ -89,7 +89,7 @@ def tweet_disaster_scoring(spark: SparkSession, tables_dir: str, seed: int = 42,
     with a header to ``<out>/predictions``.
     """
     out = out_dir or scratch_dir(spark, "tweet-scoring")
-    tweets = prepared_messages(spark, tables_dir, "tweet").persist(StorageLevel.MEMORY_AND_DISK)
+    tweets = message_terms(spark, tables_dir, "tweet").persist(StorageLevel.MEMORY_AND_DISK)
     labelled = tweets.where(F.col("target").isNotNull())
     balanced = undersample_majority(labelled.select("msg_id", "target"), "target", "msg_id", seed)
     split = train_test_split(balanced, "msg_id", 0.2, seed).join(labelled.select("msg_id", "terms"), "msg_id") \

@@ -1,6 +1,6 @@
 """Message text preparation: cleaning, tokens, stop words, base forms and TF-IDF.
 
-Everything here is built from Column expressions and grouped aggregates, so it runs inside
+Everything here is built from Column expressions, joins and grouped aggregates, so it runs inside
 the JVM and scales with the number of messages. TF-IDF is kept as a long table
 ``(doc, term, weight)`` - never a dense documents x terms matrix.
 """
@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.lemma import lemmatize
+from ..functions.lemma import lemmatize, verb_lexicon
 from ..functions.text import WHITE_SPACE, clean_text, min_length, remove_stop_words, tokenize
 from ..operators.sampling import undersample_majority as undersample
 from ..sources.tables import read_table
@@ -30,15 +30,20 @@ SELECT msg_id, clean_text,
 FROM (SELECT msg_id, lower(regexp_replace(text, '[^A-Za-z{WHITE_SPACE}]', '', 'g')) AS clean_text FROM messages)"""
 
 
-def preprocess_tokens(text_col: str = "text"):
-    """Clean, tokenise, drop English stop words and reduce words to base forms."""
-    return lemmatize(remove_stop_words(tokenize(clean_text(text_col))))
+def prepared_messages(spark: SparkSession, tables_dir: str, lexicon: DataFrame | None = None) -> DataFrame:
+    """All messages with ``tokens``: cleaned words without English stop words, reduced to base forms.
+
+    ``lexicon`` is a table ``(form, base)``; without one, verbs are also learnt from the messages.
+    """
+    m = read_table(spark, tables_dir, "messages")
+    if lexicon is None:
+        lexicon = verb_lexicon(spark, m.select(F.explode(tokenize(clean_text("text"))).alias("word")))
+    return lemmatize(m.withColumn("tokens", remove_stop_words(tokenize(clean_text("text")))), "tokens", lexicon)
 
 
 def message_preprocess_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full text preparation of every message: tokens after stop words and base forms, and their text."""
-    m = read_table(spark, tables_dir, "messages").select("msg_id", "channel", preprocess_tokens().alias("tokens"))
-    return m.withColumn("prepared_text", F.array_join("tokens", " "))
+    return prepared_messages(spark, tables_dir).select("msg_id", "channel", "tokens", F.array_join("tokens", " ").alias("prepared_text"))
 
 
 def tfidf_fit(docs: DataFrame, doc_key: str, tokens: str) -> DataFrame:

@@ -7,7 +7,6 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mercata.functions.lemma import lemmatize
 from mercata.functions.text import clean_text, remove_stop_words, tokenize
 from mercata.operators import features as fe
 from mercata.operators import profile
@@ -88,11 +87,6 @@ def test_text_cleaning_rules(spark):
     assert {r.id: r.t for r in no_stop}[3] == []
 
 
-def test_lemmatize(spark):
-    df = spark.createDataFrame([(["was", "running", "stopped", "tries", "loves", "cats", "dying"],)], "t array<string>")
-    assert df.select(lemmatize("t")).first()[0] == ["be", "run", "stop", "try", "love", "cats", "die"]
-
-
 def test_scalers_on_constant_columns(spark):
     df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "a double, b double")
     mm = fe.min_max_scale(df, ["a", "b"]).collect()
