@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 #: ``<s>``, ``</s>``, ``[INST]`` and ``[/INST]``, with any number of backslashes inside.
 _CONTROL = r"(/?s>|/?INST\])"
+_INSIDE = r"[<\[]\\*" + _CONTROL
 _OPEN, _CLOSE = "<s>", "</s>"
 
 
@@ -40,13 +41,14 @@ def format_chats(conversations: DataFrame, learned_role: str = "assistant") -> D
 
     Takes ``conv_id``, ``turn``, ``role`` and ``text``; turns stand in the order of ``turn``,
     nulls first, ties by role and text, and repeated rows all stay. A null role or text is empty. Each turn is first rendered as it is and read
-    back; a text that does not come back identical is escaped. The whole conversation is then read
+    back; a text that does not come back identical or shows a control string is escaped. The whole conversation is then read
     back and compared with its source, and a difference stops the job. ``loss_spans`` holds
     start and end (exclusive, in code points of ``formatted``) of each text by ``learned_role``.
     """
     turns = conversations.select("conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
                                  F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    same = parse_turns(_render(F.col("role"), F.col("text"))) == F.array(F.struct("role", "text"))
+    same = (parse_turns(_render(F.col("role"), F.col("text"))) == F.array(F.struct("role", "text"))) \
+        & ~F.col("text").rlike(_INSIDE)
     turns = turns.withColumn("body", F.when(same, F.col("text")).otherwise(escape(F.col("text")))) \
         .withColumn("piece", _render(F.col("role"), F.col("body")))
     running = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)

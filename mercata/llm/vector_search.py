@@ -19,8 +19,8 @@ CALIBRATION_QUERIES = 400
 #: Share of the true neighbours that the calibration queries of each class must find.
 RECALL = 0.96
 BRANCHES, LEAF_SAMPLE = 8, 160
-#: Vectors compared in one task; fuller leaves are split.
-BLOCK_VECTORS = 4_000
+#: Vectors and queries compared in one task; fuller leaves are split by both.
+BLOCK_VECTORS, BLOCK_QUERIES = 4_000, 50_000
 _CLASSES = 8
 
 
@@ -172,7 +172,8 @@ def nearest_vectors(embeddings: DataFrame, every: int = 20, k: int = 20) -> Data
     ``score``, nearest first, ties to the smaller id. Vectors that are null, zero, hold a null or
     non-finite component, have no id, or have another length than most take no part. Fewer than
     ``k`` others give fewer rows. Every vector is indexed; the number of visited leaves is widened
-    until the calibration queries find the wanted share of their true neighbours.
+    until the calibration queries find the wanted share of their true neighbours, and for each
+    query until its leaves hold ``k`` others.
     """
     vector = F.col("embedding").cast("array<double>")
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
@@ -199,6 +200,9 @@ def nearest_vectors(embeddings: DataFrame, every: int = 20, k: int = 20) -> Data
     is_query = F.col("vec_id") % every == 0
     sample = vectors.where(is_query).orderBy(*mixed).limit(CALIBRATION_QUERIES).select("vec_id", "vector").toArrow()
     ends, visits = _calibrate(tree, longest, sample, vectors, k)
+    leaf_sizes = np.zeros(tree.leaves, np.int64)
+    for row in vectors.groupBy("leaf").count().collect():
+        leaf_sizes[row["leaf"]] = row["count"]
 
     def visited(batches):
         for batch in batches:
@@ -207,15 +211,24 @@ def nearest_vectors(embeddings: DataFrame, every: int = 20, k: int = 20) -> Data
             found = []
             for point in points:
                 order, first = tree.visits(point)
-                found.append(order[:visits[min(np.searchsorted(ends, first), len(ends) - 1)]] if ends else order)
+                calibrated = visits[min(np.searchsorted(ends, first), len(ends) - 1)] if ends else len(order)
+                # a query's leaves may hold the query itself
+                enough = np.searchsorted(np.cumsum(leaf_sizes[order]), k + 1) + 1
+                found.append(order[:max(calibrated, enough)])
             yield batch.append_column("leaves", pa.array(found, pa.list_(pa.int64())))
 
-    blocks = vectors.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("blocks"))
-    queries = vectors.where(is_query).select("vec_id", "vector") \
-        .mapInArrow(visited, "vec_id bigint, vector array<double>, leaves array<bigint>") \
-        .select("vec_id", "vector", F.explode("leaves").alias("leaf")).join(blocks, "leaf") \
-        .select("leaf", F.explode(F.sequence(F.lit(1).cast("bigint"), "blocks")).alias("block"), "vec_id", "vector")
-    held = vectors.join(blocks, "leaf").select("leaf", (F.pmod(F.xxhash64("vec_id"), "blocks") + 1).alias("block"), "vec_id", "vector")
+    asking = stored(vectors.where(is_query).select("vec_id", "vector").mapInArrow(
+        visited, "vec_id bigint, vector array<double>, leaves array<bigint>"), "vector-queries")
+    blocks = vectors.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("blocks")).join(
+        asking.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(
+            F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("shares")), "leaf")
+    one = F.lit(1).cast("bigint")
+    queries = asking.select("vec_id", "vector", F.explode("leaves").alias("leaf")).join(blocks, "leaf").select(
+        "leaf", F.explode(F.sequence(one, "blocks")).alias("block"), (F.pmod(F.xxhash64("vec_id"), "shares") + 1).alias("share"),
+        "vec_id", "vector")
+    held = vectors.join(blocks, "leaf").select(
+        "leaf", (F.pmod(F.xxhash64("vec_id"), "blocks") + 1).alias("block"), F.explode(F.sequence(one, "shares")).alias("share"),
+        "vec_id", "vector")
 
     def compare(asked: pa.Table, there: pa.Table) -> pa.Table:
         found = []
@@ -226,6 +239,6 @@ def nearest_vectors(embeddings: DataFrame, every: int = 20, k: int = 20) -> Data
                 found += nearest(_matrix(part["vector"]), part["vec_id"].to_numpy(), candidates, ids, k)
         return _found(found)
 
-    found = queries.groupBy("leaf", "block").cogroup(held.groupBy("leaf", "block")).applyInArrow(compare, _FOUND)
+    found = queries.groupBy("leaf", "block", "share").cogroup(held.groupBy("leaf", "block", "share")).applyInArrow(compare, _FOUND)
     return _merged(found, k).select("query_id", F.posexplode("near").alias("place", "one")).select(
         "query_id", (F.col("place") + 1).alias("rank"), F.col("one.id").alias("vec_id"), (-F.col("one.loss")).alias("score"))

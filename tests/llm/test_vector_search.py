@@ -42,6 +42,19 @@ def test_recall_and_scores(spark, sf001, monkeypatch):
         assert all(math.isclose(s, scores.get((q, i), s), rel_tol=1e-12) for i, s in near)
 
 
+def test_queries_in_small_leaves_get_all_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LEAF_SAMPLE", 10)
+    monkeypatch.setattr(vector_search, "CALIBRATION_QUERIES", 5)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 7)
+    monkeypatch.setattr(vector_search, "RECALL", 0.05)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(600, 6))
+    vectors[::150] = 40 + rng.normal(size=(4, 6))  # four of them far away
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    found = by_query(nearest_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), every=10))
+    assert len(found) == 60 and all(len({i for i, _ in near}) == 20 for near in found.values())
+
+
 def test_odd_vectors(spark):
     good = [(k, [float(k % 3), 1.0, 0.5], "x") for k in range(1, 31)]
     odd = [(40, None, "x"), (60, [0.0, 0.0, 0.0], "x"), (80, [1.0, None, 2.0], "x"), (100, [math.nan, 1.0, 1.0], "x"),
