@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ BLOCK_IDS = 65_536
 CHUNK_IDS = 1_000_000
 #: Distinct words whose ids a worker remembers before it starts afresh.
 _REMEMBERED_WORDS = 700_000
-_TEXTS_AT_ONCE = 500
+_TEXTS_AT_ONCE, _WORDS_AT_ONCE = 500, 5_000
 
 _CHUNKS = "part int, chunk int, part_start bigint, doc_ids array<bigint>, doc_tokens array<bigint>, planes array<binary>"
 
@@ -55,21 +56,42 @@ class _WordEncoder:
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        # lower-case ASCII letters pass the normalising and splitting steps unchanged
-        self._merges = Tokenizer(self._tokenizer.model)
+        # lower-case Latin letters pass normalising and splitting unchanged, and ASCII ones also the step to bytes
+        self._ascii, self._latin = Tokenizer(self._tokenizer.model), Tokenizer(self._tokenizer.model)
+        self._ascii.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._latin.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        mark, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool) if mark else None
+        if mark:
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(mark)]] = True
         self._known: dict[str, bytes] = {"": b""}
 
     def _learn(self, new: set[str]) -> None:
         new = new.difference(self._known)
-        plain = [w for w in new if w.isascii() and w.isalpha() and w.islower()]
-        for tokenizer, words in ((self._merges, plain), (self._tokenizer, list(new.difference(plain)))):
-            for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, "<u4").tobytes()
+        letters = [w for w in new if w.islower() and w.isalpha()] if self._ends_word is not None else []
+        plain = [w for w in letters if w.isascii()]
+        latin = [w for w in letters if not w.isascii() and max(w) < "\u0250"]
+        self._learn_marked(self._ascii, plain)
+        self._learn_marked(self._latin, latin)
+        rest = list(new.difference(plain, latin))
+        for word, found in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self._known[word] = np.array(found.ids, "<u4").tobytes()
+
+    def _learn_marked(self, tokenizer, new: list[str]) -> None:
+        """Encode many words as one line and part its ids after each token that ends a word."""
+        for a in range(0, len(new), _WORDS_AT_ONCE):
+            words = new[a:a + _WORDS_AT_ONCE]
+            line, = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(line.ids, "<u4")
+            ends = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()
+            data = ids.tobytes()
+            self._known.update((word, data[start:end]) for word, start, end in zip(words, [0, *ends], ends))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
@@ -77,13 +99,13 @@ class _WordEncoder:
             self._known = {"": b""}
         rows = [text.replace("\n", " ").split(" ") for text in texts]
         new = set().union(*rows).difference(self._known)
-        # most new words are a known or new run of letters in another case, or before a full stop or comma
-        simple = {w: (core.lower(), w[len(core):]) for w in new if (core := w.rstrip(".,")).isalpha() and "Σ" not in core}
-        self._learn({part for parts in simple.values() for part in parts})
+        # most new words are a known or new run of letters in another case, or before signs
+        simple = {w: (core.lower(), w[len(core):]) for w in new if (w[-1] in punctuation or not w.islower())
+                  and (core := w.rstrip(punctuation)).isalpha() and "Σ" not in core}
+        self._learn(new.difference(simple).union(*simple.values()))
         known = self._known
         known.update((w, known[a] + known[b]) for w, (a, b) in simple.items())
-        self._learn(new.difference(simple))
-        return [b"".join([known[w] for w in row]) for row in rows]
+        return [b"".join(map(known.__getitem__, row)) for row in rows]
 
 
 @lru_cache(maxsize=2)

@@ -74,3 +74,13 @@ def test_token_files(spark, texts, monkeypatch):
     assert token_file_digests(docs.limit(0), path).count() == 0
     odd = spark.createDataFrame([(None, "a", 0), (1, "b", 0), (1, "b", 0)], "doc_id bigint, text string, part int")
     assert sorted(r.start for r in token_file_digests(odd, path).collect()) == [0, 2, 4]
+
+
+def test_words_with_accents_and_signs_equal_the_library():
+    path = tokenizer("word_bpe_49k.json")
+    letters = [chr(c) for c in range(0x80, 0x260) if chr(c).isalpha()]
+    words = [f"a{c}{c}b" for c in letters] + letters + [f"{c}é{s}" for c, s in zip(letters, "!'\"#$%&*<>|^`~._-,;:" * 30)]
+    words += ["it's", "we'll''", "x<|endoftext|>", "é", "ﬁn", "ΑΣ", "ΑΣ.", "ß!?", "3é", "a_b", " é", "é é"]
+    library, own = Tokenizer.from_file(path), token_files._WordEncoder(path)
+    for text, found in zip(words, own.encode(words)):
+        assert np.frombuffer(found, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
