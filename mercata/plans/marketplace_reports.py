@@ -444,7 +444,7 @@ def revenue_decline(spark: SparkSession, tables_dir: str, prev: int = 2023, curr
     cents_drop = ((F.col("rev_prev") - F.col("rev_curr")) * 100).cast("decimal(38,0)")
     num = cents_drop * 10000
     # round(100 * drop / prev, 2) half away from zero, for a positive drop: floor((2n + d) / 2d)
-    rounded = F.floor((num * 2 + cents_p) / (cents_p * 2)).cast("decimal(38,0)")
+    rounded = F.call_function("div", num * 2 + cents_p, cents_p * 2)
     per = per.select("product_id", "rev_prev", "rev_curr",
                      (F.col("rev_prev") - F.col("rev_curr")).cast("decimal(38,2)").alias("rev_drop"),
                      (-rounded.cast("double") / F.lit(100.0)).alias("pct_change"))

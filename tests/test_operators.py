@@ -12,6 +12,7 @@ from mercata.operators import features as fe
 from mercata.operators import profile
 from mercata.operators.ranking import global_ntile, global_rank, sequence_ids
 from mercata.operators.sampling import train_test_split, undersample_majority
+from mercata.operators.similarity import top_k_for_queries
 from mercata.plans import approximate, screening, text_prep
 
 
@@ -140,3 +141,10 @@ def test_feature_matrix_width(spark, sf001):
     assert widths.nunique() == 1
     feats = pd.DataFrame(m["features"].tolist())
     assert feats.iloc[:, :5].min().min() == 0.0 and feats.iloc[:, :5].max().max() == 1.0
+
+
+def test_cosine_of_a_zero_vector(spark):
+    rows = spark.createDataFrame([(1, [0.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 1.0])], "id bigint, vec array<double>")
+    found = {(r.query, r["rank"]): (r.match_id, round(r.score, 6)) for r in
+             top_k_for_queries(rows, "id", "vec", {1: [0.0, 0.0], 2: [1.0, 0.0]}).collect()}
+    assert found == {(1, 1): (2, 0.0), (1, 2): (3, 0.0), (2, 1): (3, 0.707107), (2, 2): (1, 0.0)}
