@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ..session import scratch_dir
 from ..sources.tables import CURRENT_VIEWS_SQL as V
@@ -159,3 +160,59 @@ def seller_daily_revenue_stream(spark: SparkSession, tables_dir: str, checkpoint
 SELLER_DAILY_REVENUE_STREAM_SQL = V + """
 SELECT seller_id, order_date, CAST(sum(line_total) AS DECIMAL(38,2)) AS revenue, count(*) AS n_lines
 FROM lines GROUP BY seller_id, order_date"""
+
+
+def _collect(stream: DataFrame, prepare, checkpoint: str, path: str) -> None:
+    """Write what ``prepare`` makes of each batch to a folder of its own, which a replayed batch overwrites."""
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        prepare(batch).write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+
+    _run(stream.writeStream.foreachBatch(keep), checkpoint)
+
+
+def seller_revenue_by_month_stream(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Revenue per seller and calendar month, and the part of it from orders that arrived after their month.
+
+    Orders and lines are two streams with a checkpoint each. A batch writes only its own rows: the latest and
+    the earliest version of each order, and its distinct lines. Nothing written before is
+    rewritten, and no row is dropped for being late. The stored rows are reduced to one state per
+    order and joined at the end, so neither the split into batches nor the order of arrival matters.
+    Exact repeated lines count once; a line without quantity or price adds to ``n_lines`` only.
+    """
+    ckpt, tables = _locations(spark, "seller-revenue-by-month", checkpoint)
+    order_path, line_path = os.path.join(tables, "order_changes"), os.path.join(tables, "order_lines")
+    order_columns = ["order_id", "seller_id", "order_date", "updated_at"]
+    first_seen = F.min("first_seen").over(Window.partitionBy("order_id")).alias("first_seen")
+
+    def reduced(changes: DataFrame) -> DataFrame:
+        return latest_versions(changes.select(*order_columns, first_seen))
+
+    orders = table_stream(spark, tables_dir, "purchase_orders", max_files_per_trigger).select(*order_columns)
+    lines = table_stream(spark, tables_dir, "order_items", max_files_per_trigger)
+    _collect(orders, lambda batch: reduced(batch.withColumn("first_seen", F.col("updated_at"))), f"{ckpt}-orders", order_path)
+    _collect(lines, lambda batch: batch.distinct(), f"{ckpt}-lines", line_path)
+
+    def stored_rows(path: str, schema: StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(os.path.join(path, "batch=*")) if path_exists(spark, path) \
+            else spark.createDataFrame([], schema)
+
+    state = reduced(stored_rows(order_path, StructType([*orders.schema, StructField("first_seen", orders.schema["updated_at"].dataType)])))
+    month = F.trunc("order_date", "month")
+    state = state.select("order_id", "seller_id", month.alias("month_start"),
+                         (F.trunc(F.col("first_seen").cast("date"), "month") > month).alias("late"))
+    per_order = stored_rows(line_path, lines.schema).distinct().groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(line_total()).alias("amount"))
+    none = F.lit(0).cast("decimal(38,2)")
+    return per_order.join(state, "order_id").groupBy("seller_id", "month_start").agg(
+        F.sum("n").cast("bigint").alias("n_lines"), F.coalesce(money_sum("amount"), none).alias("revenue"),
+        F.coalesce(money_sum(F.when(F.col("late"), F.col("amount"))), none).alias("late_revenue"))
+
+
+SELLER_REVENUE_BY_MONTH_STREAM_SQL = V + """
+, seen AS (SELECT order_id, min(updated_at) AS first_seen FROM purchase_orders GROUP BY order_id)
+SELECT seller_id, CAST(date_trunc('month', order_date) AS DATE) AS month_start, count(*) AS n_lines,
+       CAST(coalesce(sum(line_total), 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(sum(line_total) FILTER (WHERE date_trunc('month', first_seen) > date_trunc('month', order_date)), 0)
+            AS DECIMAL(38,2)) AS late_revenue
+FROM lines JOIN seen USING (order_id) GROUP BY 1, 2"""

@@ -60,5 +60,9 @@ def test_seller_daily_revenue_resumes(spark, sf001, tmp_path):
     _check_resume(spark, sf001, tmp_path, order_feed.seller_daily_revenue_stream, ["purchase_orders", "order_items"])
 
 
+def test_seller_revenue_by_month_resumes(spark, sf001, tmp_path):
+    _check_resume(spark, sf001, tmp_path, order_feed.seller_revenue_by_month_stream, ["purchase_orders", "order_items"])
+
+
 def test_page_crawl_resumes(spark, sf001, tmp_path):
     _check_resume(spark, sf001, tmp_path, pages.page_crawl_stream_ingest, ["listing_pages"])
