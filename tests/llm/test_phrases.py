@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from mercata.llm import phrases
 from mercata.llm.phrases import collocations, phrase_counts
 
 
@@ -65,5 +66,12 @@ def test_counts_do_not_depend_on_shards(spark, docs, shards):
     assert {r.phrase: r.n for r in rows} == f
 
 
+def test_counts_hold_when_checksums_collide(spark, docs, monkeypatch):
+    monkeypatch.setattr(phrases, "_FILTER_BITS", 15)
+    rows = phrase_counts(spark.createDataFrame(docs, "lang string, text string"), 3, shards=3).where("n_words > 0").collect()
+    f = {f"{lang}\t{' '.join(p)}": n for lang, counts in count_all(docs).items() for p, n in counts.items() if n >= 3}
+    assert {r.phrase: r.n for r in rows} == f
+
+
 def test_no_documents(spark, docs):
     assert collocations(spark.createDataFrame(docs[:1], "lang string, text string").limit(0)).count() == 0
