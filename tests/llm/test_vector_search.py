@@ -55,6 +55,18 @@ def test_queries_in_small_leaves_get_all_their_rows(spark, monkeypatch):
     assert len(found) == 60 and all(len({i for i, _ in near}) == 20 for near in found.values())
 
 
+def test_many_copies_are_not_all_compared():
+    rng = np.random.default_rng(5)
+    ids = rng.permutation(3_000)
+    vectors = rng.normal(size=(3, 4))[ids % 3]
+    kept = vector_search.without_spare_copies(vectors, ids, 20)
+    assert sorted(ids[kept]) == list(range(63))
+    queries = np.flatnonzero(ids < 200)
+    found = vector_search.nearest(vectors[queries], ids[queries], vectors[kept], ids[kept], 20)
+    truth = true_neighbours(ids, vectors, 1, 20)
+    assert {q: near for q, near, _ in found} == {int(ids[q]): [i for i, _ in truth[ids[q]]] for q in queries}
+
+
 def test_odd_vectors(spark):
     good = [(k, [float(k % 3), 1.0, 0.5], "x") for k in range(1, 31)]
     odd = [(40, None, "x"), (60, [0.0, 0.0, 0.0], "x"), (80, [1.0, None, 2.0], "x"), (100, [math.nan, 1.0, 1.0], "x"),
