@@ -102,6 +102,14 @@ def test_describe_quartiles_interpolate(spark):
     assert (r.q25, r.q50, r.q75) == (1.75, 2.5, 3.25)
 
 
+def test_more_products_are_counted_in_more_tasks(spark, sf001, monkeypatch):
+    whole = approximate.approx_distinct_buyers_per_product(spark, sf001).collect()
+    monkeypatch.setattr(approximate, "PRODUCTS_PER_TASK", 20)
+    parted = approximate.approx_distinct_buyers_per_product(spark, sf001)
+    assert parted.rdd.getNumPartitions() >= len(whole) // 25 > 4
+    assert sorted(parted.collect()) == sorted(whole)
+
+
 def test_approx_distinct_buyers_close_to_exact(spark, sf001):
     from mercata.sources.tables import Marketplace
     approx = approximate.approx_distinct_buyers_per_product(spark, sf001)
