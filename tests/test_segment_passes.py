@@ -1,10 +1,12 @@
 """The passes of the segmentation jobs stay few and small. All rows are made up for the test."""
 
 import datetime as dt
+import threading
 from decimal import Decimal
 
 import pytest
 
+from mercata.operators import clustering
 from mercata.plans import segments
 
 
@@ -36,3 +38,17 @@ def test_points_lie_in_partitions_by_their_size(spark, shop):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_every_k_is_tried_at_the_same_time(spark, shop, tmp_path, monkeypatch):
+    met = threading.Barrier(3, timeout=60)
+    score = clustering.silhouette
+
+    def silhouette(*args):
+        met.wait()
+        return score(*args)
+
+    monkeypatch.setattr(clustering, "silhouette", silhouette)
+    found = segments.customer_segmentation(spark, shop, ks=(2, 3, 4), out_dir=str(tmp_path))
+    assert found.count() == 60
+    assert sorted(r.k for r in spark.read.parquet(str(tmp_path / "scores")).collect()) == [2, 3, 4]
