@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def duplicate_key_rows(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows whose key value also appears on another row (NULL keys never collide)."""
-    dup = df.where(_all_present(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") > 1).select(*key)
-    return df.join(dup, key, "left_semi")
+def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
+    """Key values that appear on more than one row (NULL keys never collide)."""
+    return df.where(_all_present(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
 
 
 def _all_present(key: list[str]):
@@ -41,6 +39,11 @@ def orphan_rows(child: DataFrame, child_col: str, parent: DataFrame, parent_col:
     return child.where(F.col(child_col).isNotNull()).join(keys, child_col, "left_anti")
 
 
+def orphan_keys(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """Non-NULL keys of child rows that have no parent row, each once."""
+    return orphan_rows(child.select(child_col).distinct(), child_col, parent, parent_col)
+
+
 def count_orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     return orphan_rows(child, child_col, parent, parent_col).agg(F.count(F.lit(1)).alias("violations"))
 

@@ -13,14 +13,13 @@ import datetime as dt
 import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.quality import (count_duplicate_keys, count_orphans, count_too_long, duplicate_key_rows,
-                                 orphan_rows)
+from ..operators.quality import count_duplicate_keys, count_orphans, count_too_long, duplicate_keys, orphan_keys
 from ..operators.ranking import sequence_ids
 from ..operators.referential import Reference, cascade_delete, publish_tables
-from ..session import scratch_dir
+from ..session import scratch_dir, stored
 from ..sources.tables import MARKETPLACE_TABLES, latest_versions, line_total, read_table
 from .marketplace_queries import parse_text_date
 
@@ -73,12 +72,11 @@ def _typed(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def validation_report(raw: dict[str, DataFrame]) -> DataFrame:
-    """Violations per (table, rule, column), zeros included, over the raw tables.
+def validation_report(raw: dict[str, DataFrame], distinct: dict[str, DataFrame]) -> DataFrame:
+    """Violations per (table, rule, column), zeros included, over the raw tables and their distinct rows.
 
     ``repeated_row`` counts rows minus distinct rows; every other rule counts distinct rows.
     """
-    distinct = {n: df.distinct() for n, df in raw.items()}
     rows = []
     for n in MARKETPLACE_TABLES:
         n_all = raw[n].agg(F.count(F.lit(1)).alias("_all"))
@@ -91,7 +89,7 @@ def validation_report(raw: dict[str, DataFrame]) -> DataFrame:
         table = next(t for t, cols in TEXT_WIDTHS.items() if col in cols)
         rows.append(_row(table, "too_long", col, count_too_long(distinct[table], col, TEXT_WIDTHS[table][col])))
     for child, ccol, parent, pcol in FOREIGN_KEYS:
-        rows.append(_row(child, "orphan", ccol, count_orphans(distinct[child], ccol, raw[parent], pcol)))
+        rows.append(_row(child, "orphan", ccol, count_orphans(distinct[child], ccol, distinct[parent], pcol)))
     rows.append(_row("purchase_orders", "null_key", "customer_id",
                      distinct["purchase_orders"].agg(F.count_if(F.col("customer_id").isNull()).alias("violations"))))
     rd = F.col("return_date")
@@ -138,21 +136,21 @@ def marketplace_ingest_validate(spark: SparkSession, tables_dir: str, out_dir: s
     """
     out = out_dir or scratch_dir(spark, "marketplace-ingest")
     raw = {n: read_table(spark, tables_dir, n) for n in MARKETPLACE_TABLES}
+    distinct = {n: stored(df.distinct(), f"distinct-{n}") for n, df in raw.items()}
     quarantined = []
-    for n in MARKETPLACE_TABLES:
-        d = raw[n].distinct()
-        bad = [duplicate_key_rows(d, PRIMARY_KEYS[n]).withColumn("_rule", F.lit("duplicate_key"))]
-        for child, ccol, parent, pcol in FOREIGN_KEYS:
-            if child == n:
-                bad.append(orphan_rows(d, ccol, raw[parent], pcol).withColumn("_rule", F.lit("orphan")))
-        bad_rows = reduce(DataFrame.unionByName, bad)
-        quarantined.append(bad_rows.select(F.lit(n).alias("table_name"), F.col("_rule").alias("rule"),
-                                           F.to_json(F.struct(*d.columns)).alias("record")))
-        same = [F.col(f"d.{c}").eqNullSafe(F.col(f"bad.{c}")) for c in d.columns]
-        clean = d.alias("d").join(bad_rows.alias("bad"), reduce(Column.__and__, same), "left_anti")
-        _typed(n, clean).write.mode("overwrite").parquet(os.path.join(out, "tables", n))
+    for n, rows in distinct.items():
+        bad = [("duplicate_key", duplicate_keys(rows, PRIMARY_KEYS[n]))]
+        bad += [("orphan", orphan_keys(rows, ccol, distinct[parent], pcol)) for child, ccol, parent, pcol in FOREIGN_KEYS if child == n]
+        clean = rows
+        for rule, keys in bad:
+            # written first, so that the planner knows how few they are and need not shuffle the table
+            keys = stored(keys, "bad-keys")
+            quarantined.append(rows.join(keys, keys.columns, "left_semi").select(
+                F.lit(n).alias("table_name"), F.lit(rule).alias("rule"), F.to_json(F.struct(*rows.columns)).alias("record")))
+            clean = clean.join(keys, keys.columns, "left_anti")
+        _typed(n, clean.select(*rows.columns)).write.mode("overwrite").parquet(os.path.join(out, "tables", n))
     reduce(DataFrame.unionByName, quarantined).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    return validation_report(raw)
+    return validation_report(raw, distinct)
 
 
 MARKETPLACE_INGEST_VALIDATE_SQL = _validation_sql()
