@@ -20,7 +20,7 @@ from ..operators.quality import count_duplicate_keys, count_orphans, count_too_l
 from ..operators.ranking import sequence_ids
 from ..operators.referential import Reference, cascade_delete, publish_tables
 from ..session import scratch_dir, stored
-from ..sources.tables import MARKETPLACE_TABLES, latest_versions, line_total, read_table
+from ..sources.tables import MARKETPLACE_TABLES, latest_versions, line_total, read_table, spread
 from .marketplace_queries import parse_text_date
 
 # Declared text widths of the marketplace schema (VARCHAR(n)).
@@ -167,8 +167,8 @@ def cascade_delete_orders(spark: SparkSession, tables_dir: str, status: str = "C
     out = out_dir or scratch_dir(spark, "cascade-delete")
     cutoff = before if isinstance(before, dt.date) else dt.date.fromisoformat(str(before))
     keys = {"purchase_orders": "order_id", "order_items": "order_item_id", "payments": "payment_id", "shippings": "shipping_id"}
-    tables = {n: read_table(spark, tables_dir, n).distinct() for n in keys}
-    doomed = latest_versions(tables["purchase_orders"]) \
+    tables = {n: stored(spread(read_table(spark, tables_dir, n), keys[n]).distinct(), f"distinct-{n}") for n in keys}
+    doomed = latest_versions(spread(tables["purchase_orders"], "order_id")) \
         .where((F.col("order_status") == status) & (F.col("order_date") < F.lit(cutoff))).select("order_id")
     references = [Reference(child, column, parent) for child, column, parent, _ in FOREIGN_KEYS if child in keys and parent in keys]
     left, _ = cascade_delete(tables, keys, references, "purchase_orders", doomed)
