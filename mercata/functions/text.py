@@ -34,8 +34,8 @@ def tokenize(col) -> Column:
 def remove_stop_words(tokens, words: list[str] | None = None) -> Column:
     """Drop stop words, keeping order and repeats (unlike ``array_except``)."""
     t = F.col(tokens) if isinstance(tokens, str) else tokens
-    stop = F.array(*[F.lit(w) for w in (words if words is not None else english_stop_words())])
-    return F.filter(t, lambda w: ~F.array_contains(stop, w))
+    stop = words if words is not None else english_stop_words()
+    return F.filter(t, lambda w: ~w.isin(stop))
 
 
 def min_length(tokens, n: int = 2) -> Column:

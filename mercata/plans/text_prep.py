@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from ..functions.lemma import lemmatize, verb_lexicon
 from ..functions.text import WHITE_SPACE, clean_text, min_length, remove_stop_words, tokenize
 from ..operators.sampling import undersample_majority as undersample
+from ..session import stored
 from ..sources.tables import read_table
 
+#: Messages that one task splits into words, a few seconds' work.
+MESSAGES_PER_TASK = 20_000
+
 
 def normalize_message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message cleaned to lower-case ASCII letters and split into words."""
@@ -30,15 +34,20 @@ SELECT msg_id, clean_text,
 FROM (SELECT msg_id, lower(regexp_replace(text, '[^A-Za-z{WHITE_SPACE}]', '', 'g')) AS clean_text FROM messages)"""
 
 
-def prepared_messages(spark: SparkSession, tables_dir: str, lexicon: DataFrame | None = None) -> DataFrame:
-    """All messages with ``tokens``: cleaned words without English stop words, reduced to base forms.
+def prepared_messages(spark: SparkSession, tables_dir: str, lexicon: DataFrame | None = None, channel: str | None = None) -> DataFrame:
+    """All messages, or those of one channel, with ``tokens``: cleaned words without English stop words, in base form.
 
-    ``lexicon`` is a table ``(form, base)``; without one, verbs are also learnt from the messages.
+    ``lexicon`` is a table ``(form, base)``; without one, verbs are also learnt from the messages of all channels.
+    Texts are split into words once, in as many tasks as their number asks for, however few files hold them.
     """
     m = read_table(spark, tables_dir, "messages")
+    m = stored(m.repartition(m.count() // MESSAGES_PER_TASK + 1).withColumn("_words", tokenize(clean_text("text"))), "message-words")
     if lexicon is None:
-        lexicon = verb_lexicon(spark, m.select(F.explode(tokenize(clean_text("text"))).alias("word")))
-    return lemmatize(m.withColumn("tokens", remove_stop_words(tokenize(clean_text("text")))), "tokens", lexicon)
+        words = stored(m.select(F.explode("_words").alias("word")).distinct(), "vocabulary")
+        lexicon = stored(verb_lexicon(spark, words), "lexicon")
+    if channel is not None:
+        m = m.where(F.col("channel") == channel)
+    return lemmatize(m.withColumn("tokens", remove_stop_words("_words")).drop("_words"), "tokens", lexicon)
 
 
 def message_preprocess_full(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mercata.operators.metrics import classification_report
 from mercata.operators.naive_bayes import fit_gaussian, predict_gaussian
-from mercata.plans import text_models
+from mercata.plans import text_models, text_prep
 
 
 def test_model_tables_equal_a_dense_model(spark):
@@ -74,3 +74,14 @@ def test_tweet_scoring(spark, sf001, tmp_path):
     assert set(got["target"]) <= {0, 1}
     acc = text_models.holdout_accuracy(spark, str(tmp_path))
     assert acc["forest"] > 0.8
+
+
+def test_texts_are_split_into_words_once_in_many_tasks(spark, tmp_path, monkeypatch):
+    """Messages made up for the test, in a single file."""
+    monkeypatch.setattr(text_prep, "MESSAGES_PER_TASK", 10)
+    rows = [(n, "sms" if n % 2 else "tweet", None if n == 7 else f"The dogs were barking, No {n}!") for n in range(60)]
+    spark.createDataFrame(rows, "msg_id bigint, channel string, text string").coalesce(1).write.parquet(str(tmp_path / "messages.parquet"))
+    found = text_prep.prepared_messages(spark, str(tmp_path), channel="sms")
+    files = found.inputFiles()
+    assert len([f for f in files if "message-words" in f]) > 1 and not [f for f in files if "messages.parquet" in f]
+    assert {r.msg_id: r.tokens for r in found.collect()} == {n: None if n == 7 else ["dogs", "barking"] for n in range(1, 60, 2)}
