@@ -22,14 +22,14 @@ from ..operators.vectorize import fit_tfidf, transform
 from ..session import scratch_dir, stored
 from ..sources.csv_io import csv_sink
 from ..sources.tables import read_table
-from .text_prep import prepared_messages, tfidf_fit, tfidf_transform
+from .text_prep import MESSAGES_PER_TASK, prepared_messages, tfidf_fit, tfidf_transform
 
 MEMBERS = 5
 
 
 def message_terms(spark: SparkSession, tables_dir: str, channel: str) -> DataFrame:
     """Messages of a channel with the ``terms`` that the models weigh."""
-    return prepared_messages(spark, tables_dir).where(F.col("channel") == channel).withColumn("terms", min_length("tokens", 2))
+    return prepared_messages(spark, tables_dir, channel=channel).withColumn("terms", min_length("tokens", 2))
 
 
 def spam_votes(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> DataFrame:
@@ -89,14 +89,15 @@ def tweet_disaster_scoring(spark: SparkSession, tables_dir: str, seed: int = 42,
     with a header to ``<out>/predictions``.
     """
     out = out_dir or scratch_dir(spark, "tweet-scoring")
-    tweets = message_terms(spark, tables_dir, "tweet").persist(StorageLevel.MEMORY_AND_DISK)
+    tweets = stored(message_terms(spark, tables_dir, "tweet").select("msg_id", "target", "terms"), "tweets")
     labelled = tweets.where(F.col("target").isNotNull())
     balanced = undersample_majority(labelled.select("msg_id", "target"), "target", "msg_id", seed)
-    split = train_test_split(balanced, "msg_id", 0.2, seed).join(labelled.select("msg_id", "terms"), "msg_id") \
-        .withColumn("label", F.col("target").cast("double"))
+    split = stored(train_test_split(stored(balanced, "tweets-balanced"), "msg_id", 0.2, seed)
+                   .join(labelled.select("msg_id", "terms"), "msg_id").withColumn("label", F.col("target").cast("double")), "tweets-split")
     train = split.where(~F.col("is_test"))
     model = fit_tfidf(train, "terms")
-    vec = transform(model, split).persist(StorageLevel.MEMORY_AND_DISK)
+    # every level of the forest reads all vectors, so they are dealt to tasks by their number
+    vec = transform(model, split).repartition(split.count() // MESSAGES_PER_TASK + 1).persist(StorageLevel.MEMORY_AND_DISK)
     vtrain, vtest = vec.where(~F.col("is_test")), vec.where(F.col("is_test"))
     weights = stored(tfidf_transform(split, "msg_id", "terms", tfidf_fit(train, "msg_id", "terms"))
                      .withColumnRenamed("msg_id", "id"), "tweet-weights")
