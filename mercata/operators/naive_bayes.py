@@ -77,10 +77,21 @@ def predict_gaussian(model: GaussianTables, documents: DataFrame, weights: DataF
 
     ``weights`` holds terms of the fitted vocabulary only. A document without terms gets a prediction too.
     """
-    asked = documents.select("id").join(weights, "id", "left").crossJoin(F.broadcast(model.classes))
-    mean, variance = F.coalesce("mean", F.lit(0.0)), F.coalesce("variance", "least")
-    change = (mean ** 2 - (F.col("weight") - mean) ** 2) / (2 * variance)
-    scores = asked.join(model.terms, ["member", "label", "term"], "left").groupBy("member", "id", "label") \
-        .agg((F.first("base") + F.coalesce(F.sum(change), F.lit(0.0))).alias("score"))
-    best = F.max(F.struct("score", (-F.col("label")).alias("order")))
-    return scores.groupBy("member", "id").agg((-best["order"]).cast("int").alias("prediction"))
+    # one row per member and class
+    classes = model.classes.orderBy("member", "label").collect()
+    if not classes:
+        return documents.select(F.lit(0).alias("member"), "id", F.lit(0).alias("prediction")).limit(0)
+    # each weight meets its term once, whatever the number of classes
+    terms = model.terms.groupBy("term").agg(*[F.max(F.when((F.col("member") == c.member) & (F.col("label") == c.label), F.struct("mean", "variance")))
+                                              .alias(f"c{k}") for k, c in enumerate(classes)])
+
+    def change(k: int):
+        mean, variance = F.coalesce(F.col(f"c{k}.mean"), F.lit(0.0)), F.coalesce(F.col(f"c{k}.variance"), F.lit(classes[k].least))
+        return (mean ** 2 - (F.col("weight") - mean) ** 2) / (2 * variance)
+
+    sums = documents.select("id").join(weights, "id", "left").join(terms, "term", "left").groupBy("id") \
+        .agg(*[F.coalesce(F.sum(change(k)), F.lit(0.0)).alias(f"s{k}") for k in range(len(classes))])
+    best = {m: F.array_max(F.array(*[F.struct((F.lit(c.base) + F.col(f"s{k}")).alias("score"), F.lit(-c.label).alias("order"))
+                                     for k, c in enumerate(classes) if c.member == m])) for m in dict.fromkeys(c.member for c in classes)}
+    return sums.select("id", F.inline(F.array(*[F.struct(F.lit(m).alias("member"), (-b["order"]).cast("int").alias("prediction"))
+                                                for m, b in best.items()]))).select("member", "id", "prediction")

@@ -36,6 +36,9 @@ def test_model_tables_equal_a_dense_model(spark):
         expected += [(m, i, int(b > a)) for i, (a, b) in enumerate(zip(*scores))]
     found = predict_gaussian(fit_gaussian(docs, weights, members), docs, weights)
     assert sorted(map(tuple, found.collect())) == expected
+    # weights are not repeated for every member and class
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Cross" not in plan and "Join Inner" not in plan
 
 
 def test_report_by_hand(spark):
