marketplace_ingest_validate: search for rule breakers once and count them from that

Symptom: The rule report searched every table again for duplicate and orphan keys that quarantining had already found, and scanned a table once per text column.
Fix: The keys that break a rule are written with their number of rows, and the report adds these up. All counts that need only a table's own rows come from one pass over it.
Effect: at 1 GB of input CPU 1797 -> 1653 s, shuffle 5.31 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 5.18 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 506 -> 537 MB; at 6 GB of input CPU 9837 -> 6657 s, shuffle 33.51 -> 24.58 GB, spill 10.75 -> 6.00 GB, read 40.22 -> 31.59 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 1745 -> 1812 MB; with hot keys, at 1 GB of input CPU 1927 -> 1300 s, shuffle 5.17 -> 3.99 GB, spill 0.01 -> 0.00 GB, read 6.42 -> 5.04 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 705 -> 808 MB.

@@ -1,18 +1,23 @@
 """Integrity rules as DataFrame checks: duplicate keys, widths, NOT NULL and foreign keys.
 
-Each ``count_*`` returns a one-row DataFrame with a ``violations`` column; the matching
-``*_rows`` returns the offending rows themselves, for quarantine.
+``*_keys`` finds the key values that break a rule, each once and if asked with its number of rows,
+so that one search serves both for quarantining rows and for counting them: ``count_*_keys`` and
+``count_orphans`` add those numbers up in a one-row DataFrame with a ``violations`` column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
-    """Key values that appear on more than one row (NULL keys never collide)."""
-    return df.where(_all_present(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+def duplicate_keys(df: DataFrame, key: list[str], rows: str | None = None) -> DataFrame:
+    """Key values that appear on more than one row (NULL keys never collide).
+
+    With ``rows``, a column of that name has the number of rows of each.
+    """
+    counted = df.where(_all_present(key)).groupBy(*key).agg(F.count(F.lit(1)).alias(rows or "_n"))
+    return counted.where(F.col(rows or "_n") > 1).select(*key, *([rows] if rows else []))
 
 
 def _all_present(key: list[str]):
@@ -22,15 +27,18 @@ def _all_present(key: list[str]):
     return cond
 
 
-def count_duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
-    """Number of rows whose key value is shared with another row."""
-    per = df.where(_all_present(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    return per.where(F.col("_n") > 1).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
+def count_duplicate_keys(keys: DataFrame, rows: str) -> DataFrame:
+    """Number of rows whose key value is shared with another row, from ``duplicate_keys`` with ``rows``."""
+    return _total(keys, rows)
+
 
+def _total(keys: DataFrame, rows: str) -> DataFrame:
+    return keys.agg(F.coalesce(F.sum(rows), F.lit(0)).alias("violations"))
 
-def count_too_long(df: DataFrame, col: str, width: int) -> DataFrame:
-    """Rows whose text in ``col`` is longer than ``width`` characters."""
-    return df.agg(F.count_if(F.char_length(col) > width).alias("violations"))
+
+def count_too_long(col: str, width: int) -> Column:
+    """Number of rows whose text in ``col`` is longer than ``width`` characters, to be aggregated with other counts."""
+    return F.count_if(F.char_length(col) > width)
 
 
 def orphan_rows(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
@@ -39,13 +47,18 @@ def orphan_rows(child: DataFrame, child_col: str, parent: DataFrame, parent_col:
     return child.where(F.col(child_col).isNotNull()).join(keys, child_col, "left_anti")
 
 
-def orphan_keys(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Non-NULL keys of child rows that have no parent row, each once."""
-    return orphan_rows(child.select(child_col).distinct(), child_col, parent, parent_col)
+def orphan_keys(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, rows: str | None = None) -> DataFrame:
+    """Non-NULL keys of child rows that have no parent row, each once.
+
+    With ``rows``, a column of that name has the number of child rows of each.
+    """
+    keys = child.groupBy(child_col).agg(F.count(F.lit(1)).alias(rows)) if rows else child.select(child_col).distinct()
+    return orphan_rows(keys, child_col, parent, parent_col)
 
 
-def count_orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    return orphan_rows(child, child_col, parent, parent_col).agg(F.count(F.lit(1)).alias("violations"))
+def count_orphans(keys: DataFrame, rows: str) -> DataFrame:
+    """Number of child rows whose non-NULL key has no parent row, from ``orphan_keys`` with ``rows``."""
+    return _total(keys, rows)
 
 
 def count_nulls(df: DataFrame, col: str) -> DataFrame:

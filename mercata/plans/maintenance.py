@@ -72,30 +72,31 @@ def _typed(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def validation_report(raw: dict[str, DataFrame], distinct: dict[str, DataFrame]) -> DataFrame:
+def _row_counts(name: str, raw: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Violations of every rule that one row can break by itself, and repeated rows, in one pass over the table."""
+    counts = {("repeated_row", "*"): F.lit(raw.count()) - F.count(F.lit(1))}
+    counts |= {("too_long", col): count_too_long(col, width) for col, width in TEXT_WIDTHS.get(name, {}).items()}
+    if name == "purchase_orders":
+        counts["null_key", "customer_id"] = F.count_if(F.col("customer_id").isNull())
+    if name == "shippings":
+        counts["bad_date", "return_date"] = F.count_if(
+            F.col("return_date").isNotNull() & parse_text_date("return_date").isNull())
+    found = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
+                               count.alias("violations")) for (rule, col), count in counts.items()])
+    return distinct.agg(found.alias("found")).select(F.inline("found"))
+
+
+def validation_report(raw: dict[str, DataFrame], distinct: dict[str, DataFrame],
+                      bad_keys: dict[tuple[str, str, str], DataFrame]) -> DataFrame:
     """Violations per (table, rule, column), zeros included, over the raw tables and their distinct rows.
 
     ``repeated_row`` counts rows minus distinct rows; every other rule counts distinct rows.
+    ``bad_keys`` has the duplicate and orphan keys by table, rule and column, with their rows counted in ``_rows``.
     """
-    rows = []
-    for n in MARKETPLACE_TABLES:
-        n_all = raw[n].agg(F.count(F.lit(1)).alias("_all"))
-        n_distinct = distinct[n].agg(F.count(F.lit(1)).alias("_d"))
-        rows.append(_row(n, "repeated_row", "*", n_all.crossJoin(n_distinct).select(
-            (F.col("_all") - F.col("_d")).alias("violations"))))
-    for n in MARKETPLACE_TABLES:
-        rows.append(_row(n, "duplicate_key", PRIMARY_KEYS[n][0], count_duplicate_keys(distinct[n], PRIMARY_KEYS[n])))
-    for col in _TOO_LONG_ORDER:
-        table = next(t for t, cols in TEXT_WIDTHS.items() if col in cols)
-        rows.append(_row(table, "too_long", col, count_too_long(distinct[table], col, TEXT_WIDTHS[table][col])))
-    for child, ccol, parent, pcol in FOREIGN_KEYS:
-        rows.append(_row(child, "orphan", ccol, count_orphans(distinct[child], ccol, distinct[parent], pcol)))
-    rows.append(_row("purchase_orders", "null_key", "customer_id",
-                     distinct["purchase_orders"].agg(F.count_if(F.col("customer_id").isNull()).alias("violations"))))
-    rd = F.col("return_date")
-    rows.append(_row("shippings", "bad_date", "return_date", distinct["shippings"].agg(
-        F.count_if(rd.isNotNull() & parse_text_date("return_date").isNull()).alias("violations"))))
-    return reduce(DataFrame.unionByName, rows)
+    count = {"duplicate_key": count_duplicate_keys, "orphan": count_orphans}
+    return reduce(DataFrame.unionByName, [
+        *[_row_counts(n, raw[n], distinct[n]) for n in MARKETPLACE_TABLES],
+        *[_row(n, rule, col, count[rule](keys, "_rows")) for (n, rule, col), keys in bad_keys.items()]])
 
 
 def _validation_sql() -> str:
@@ -137,20 +138,22 @@ def marketplace_ingest_validate(spark: SparkSession, tables_dir: str, out_dir: s
     out = out_dir or scratch_dir(spark, "marketplace-ingest")
     raw = {n: read_table(spark, tables_dir, n) for n in MARKETPLACE_TABLES}
     distinct = {n: stored(df.distinct(), f"distinct-{n}") for n, df in raw.items()}
-    quarantined = []
+    quarantined, bad_keys = [], {}
     for n, rows in distinct.items():
-        bad = [("duplicate_key", duplicate_keys(rows, PRIMARY_KEYS[n]))]
-        bad += [("orphan", orphan_keys(rows, ccol, distinct[parent], pcol)) for child, ccol, parent, pcol in FOREIGN_KEYS if child == n]
+        bad = {("duplicate_key", PRIMARY_KEYS[n][0]): duplicate_keys(rows, PRIMARY_KEYS[n], "_rows")}
+        bad |= {("orphan", ccol): orphan_keys(rows, ccol, distinct[parent], pcol, "_rows")
+                for child, ccol, parent, pcol in FOREIGN_KEYS if child == n}
         clean = rows
-        for rule, keys in bad:
+        for (rule, column), found in bad.items():
             # written first, so that the planner knows how few they are and need not shuffle the table
-            keys = stored(keys, "bad-keys")
+            bad_keys[n, rule, column] = stored(found, "bad-keys")
+            keys = bad_keys[n, rule, column].drop("_rows")
             quarantined.append(rows.join(keys, keys.columns, "left_semi").select(
                 F.lit(n).alias("table_name"), F.lit(rule).alias("rule"), F.to_json(F.struct(*rows.columns)).alias("record")))
             clean = clean.join(keys, keys.columns, "left_anti")
         _typed(n, clean.select(*rows.columns)).write.mode("overwrite").parquet(os.path.join(out, "tables", n))
     reduce(DataFrame.unionByName, quarantined).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    return validation_report(raw, distinct)
+    return validation_report(raw, distinct, bad_keys)
 
 
 MARKETPLACE_INGEST_VALIDATE_SQL = _validation_sql()

@@ -5,8 +5,9 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from mercata.plans.maintenance import marketplace_ingest_validate
+from mercata.plans.maintenance import FOREIGN_KEYS, PRIMARY_KEYS, marketplace_ingest_validate
 from mercata.sources.csv_io import csv_load_typed, csv_sink
+from mercata.sources.tables import MARKETPLACE_TABLES
 
 
 def test_csv_keeps_white_space_empty_text_and_null(spark, tmp_path):
@@ -31,3 +32,11 @@ def test_quarantined_rows_with_nulls_leave_the_clean_table(spark, odd_dir, tmp_p
     assert spark.read.parquet(str(tmp_path / "out/tables/order_items")).where("order_item_id = -5").count() == 0
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
     assert quarantine.where("table_name = 'order_items' AND record LIKE '%:-5%'").count() == 1
+
+
+def test_ingest_report_reads_each_table_once(spark, odd_dir, tmp_path):
+    report = marketplace_ingest_validate(spark, odd_dir, str(tmp_path / "out"))
+    scans = report._jdf.queryExecution().executedPlan().toString().count("FileScan parquet")
+    # one of each table's distinct rows, and one of the few keys that break a key rule
+    assert scans == len(MARKETPLACE_TABLES) + len(PRIMARY_KEYS) + len(FOREIGN_KEYS)
+    assert report.count() == report.select("table_name", "rule", "column_name").distinct().count() == 41
