@@ -117,40 +117,31 @@ def seller_daily_revenue_stream(spark: SparkSession, tables_dir: str, checkpoint
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Revenue and line count per seller and order date, from the order feed and lines as streams.
 
-    Both streams are unioned into one query, so a line may arrive before or after its
-    order. Lines are deduplicated by the stream's state store and appended per batch;
-    orders are merged into the current-orders table. The result joins the two stores, so
-    an order's seller and date are always those of its latest version.
+    Each stream has its own checkpoint. Orders are merged into the current-orders table; lines are
+    appended per batch as they come. The result joins the two stores, so a line may arrive before or
+    after its order, and an order's seller and date are always those of its latest version. Of lines
+    that share their id, one of the earliest batch counts. They are sorted out at the end, so that no
+    batch has to hold the ids of all earlier ones.
     """
     ckpt, tables = _locations(spark, "seller-daily-revenue", checkpoint)
-    current = VersionedTable(spark, os.path.join(tables, "current_orders"), ORDER_SCHEMA)
-    lines_root = os.path.join(tables, "order_lines")
+    current = VersionedTable(spark, os.path.join(tables, "orders"), ORDER_SCHEMA)
+    lines_root = os.path.join(tables, "lines")
     orders = table_stream(spark, tables_dir, "purchase_orders", max_files_per_trigger)
-    items = table_stream(spark, tables_dir, "order_items", max_files_per_trigger).dropDuplicates(["order_item_id"])
-    order_cols = ["order_id", "order_date", "customer_id", "seller_id", "order_status", "updated_at"]
-    line_cols = ["order_item_id", "product_id", "quantity", "price_per_unit"]
-    both = orders.select(F.lit("order").alias("_kind"), *order_cols,
-                         *[F.lit(None).cast(t).alias(c) for c, t in
-                           [("order_item_id", "bigint"), ("product_id", "bigint"), ("quantity", "int"),
-                            ("price_per_unit", "decimal(12,2)")]]) \
-        .unionByName(items.select(F.lit("line").alias("_kind"), "order_id",
-                                  *[F.lit(None).cast(t).alias(c) for c, t in
-                                    [("order_date", "date"), ("customer_id", "bigint"), ("seller_id", "bigint"),
-                                     ("order_status", "string"), ("updated_at", "timestamp_ntz")]],
-                                  *line_cols))
+    items = table_stream(spark, tables_dir, "order_items", max_files_per_trigger)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        merged, _, _ = merge_order_versions(current.before(batch_id),
-                                            batch.where(F.col("_kind") == "order").select(*order_cols))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # merging starts from it twice
+        merged, _, _ = merge_order_versions(current.before(batch_id), batch)
         current.write(merged, batch_id)
-        batch.where(F.col("_kind") == "line").select("order_item_id", "order_id", *line_cols[1:]) \
-            .write.mode("overwrite").parquet(os.path.join(lines_root, f"batch={batch_id}"))
         batch.unpersist()
 
-    _run(both.writeStream.foreachBatch(update), ckpt)
-    lines = spark.read.schema(LINE_SCHEMA + ", batch bigint").parquet(lines_root).drop("batch") \
-        if path_exists(spark, lines_root) else spark.createDataFrame([], LINE_SCHEMA)
+    _run(orders.writeStream.foreachBatch(upsert), f"{ckpt}-orders")
+    _collect(items, lambda batch: batch, f"{ckpt}-lines", lines_root)
+    stored_schema = LINE_SCHEMA + ", batch bigint"
+    lines = spark.read.schema(stored_schema).parquet(lines_root) \
+        if path_exists(spark, lines_root) else spark.createDataFrame([], stored_schema)
+    lines = lines.groupBy("order_item_id").agg(
+        *[F.min_by(c, "batch").alias(c) for c in ("order_id", "quantity", "price_per_unit")])
     per_order = lines.groupBy("order_id").agg(F.sum(line_total()).alias("_rev"), F.count(F.lit(1)).alias("_n"))
     return per_order.join(current.latest().select("order_id", "seller_id", "order_date"), "order_id") \
         .groupBy("seller_id", "order_date").agg(money_sum("_rev").alias("revenue"),

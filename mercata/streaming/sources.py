@@ -68,7 +68,8 @@ class VersionedTable:
         """The newest complete version older than ``batch_id`` (empty if none)."""
         older = [v for v in self._versions() if v < batch_id]
         if not older:
-            return self.spark.createDataFrame([], self.schema)
+            # the limit tells the planner that there are no rows, so it leaves out joins with them
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(self._path(older[-1]))
 
     def write(self, df: DataFrame, batch_id: int) -> None:

@@ -5,7 +5,9 @@ only some files, one per micro-batch, and stops; the rest of the files are added
 job resumes from the same checkpoint. The result must equal a one-shot run.
 """
 
+import datetime
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -66,3 +68,24 @@ def test_seller_revenue_by_month_resumes(spark, sf001, tmp_path):
 
 def test_page_crawl_resumes(spark, sf001, tmp_path):
     _check_resume(spark, sf001, tmp_path, pages.page_crawl_stream_ingest, ["listing_pages"])
+
+
+def test_seller_daily_revenue_counts_the_earliest_line_of_an_id_and_keeps_no_state(spark, tmp_path):
+    # made-up orders and lines; the second file repeats lines, one of them with another price
+    orders = "order_id bigint, order_date date, customer_id bigint, seller_id bigint, order_status string, updated_at timestamp_ntz"
+    day = datetime.datetime(2024, 1, 2)
+    files = {"purchase_orders": (orders, [[(1, day.date(), None, 5, "Completed", day), (2, day.date(), 3, None, "Completed", day)]]),
+             "order_items": ("order_item_id bigint, order_id bigint, product_id bigint, quantity int, price_per_unit decimal(12,2)",
+                             [[(10, 1, 7, 2, Decimal("1.50")), (11, 2, 7, None, Decimal("4.00")), (12, 9, 7, 1, Decimal("8.00"))],
+                              [(10, 1, 7, 2, Decimal("9.00")), (11, 2, 7, None, Decimal("4.00")), (None, 1, 7, 1, Decimal("0.25"))]])}
+    for name, (schema, parts) in files.items():
+        for i, rows in enumerate(parts):
+            path = tmp_path / "made" / f"{name}-{i}"
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(path))
+            target = tmp_path / "src" / f"{name}.parquet" / f"part-{i}.parquet"
+            target.parent.mkdir(parents=True, exist_ok=True)
+            target.write_bytes(next(path.glob("*.parquet")).read_bytes())
+            os.utime(target, (1_000_000 + i, 1_000_000 + i))
+    result = order_feed.seller_daily_revenue_stream(spark, str(tmp_path / "src"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    assert {tuple(r) for r in result.collect()} == {(5, day.date(), Decimal("3.25"), 2), (None, day.date(), None, 1)}
+    assert not [p for p in (tmp_path / "ckpt").rglob("state") if any(p.iterdir())]
