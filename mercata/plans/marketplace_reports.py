product_profit_margin: sum up lines per product before joining products, and once

Symptom: The job shuffled several times what it reads: every line was sent to its product, and ranking worked out all sums again for each of its passes.
Evidence: On 0.07 GB of input it shuffled 529 MB, read 18.8 million rows and used 580 CPU seconds a GB. The shuffles of lines appeared twice in its stages.
Fix: Lines are summed up per product first, so that one row for each product and task is shuffled. These sums are written before ranking, which reads its input several times. No table is forced into a broadcast.
Effect: at 1 GB of input CPU 828 -> 358 s, shuffle 6.62 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.62 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 208 -> 193 MB; at 6 GB of input CPU 2968 -> 1655 s, shuffle 33.47 -> 16.31 GB, spill 0.45 -> 0.00 GB, read 6.97 -> 3.70 GB, longest task 29 -> 5 s, peak JVM execution memory of a task 1110 -> 436 MB; with hot keys, at 1 GB of input CPU 709 -> 432 s, shuffle 5.67 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.61 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 895 -> 742 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import global_rank
 from ..operators.topk import top_k
+from ..session import stored
 from ..sources.tables import CURRENT_VIEWS_SQL as V
 from ..sources.tables import Marketplace, line_total, money_sum
 from .marketplace_queries import AS_OF, _as_date, _customer_line_totals, _product_revenue, parse_text_date
@@ -243,13 +244,17 @@ GROUP BY t.seller_id, t.seller_name"""
 def product_profit_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profit and margin per sold product, with a dense rank by descending margin."""
     mk = Marketplace.read(spark, tables_dir)
-    lines = mk.lines().join(mk.products.select("product_id", "product_name", "cogs"), "product_id")
-    cost = (F.col("cogs") * F.col("quantity").cast("decimal(10,0)")).cast("decimal(23,2)")
-    per = lines.groupBy("product_id", "product_name").agg(
-        money_sum("line_total").alias("revenue"), money_sum(F.col("line_total") - cost).alias("profit"))
+    # a line without quantity or price has no total and adds nothing to revenue or cost
+    units = F.sum(F.when(F.col("line_total").isNotNull(), F.col("quantity"))).cast("decimal(20,0)")
+    sold = mk.lines().groupBy("product_id").agg(F.sum("line_total").alias("amount"), units.alias("units"))
+    per = sold.join(mk.products.select("product_id", "product_name", "cogs"), "product_id") \
+        .groupBy("product_id", "product_name").agg(
+            money_sum("amount").alias("revenue"),
+            money_sum(F.col("amount") - F.col("cogs") * F.col("units")).alias("profit"))
     margin = F.when(F.col("revenue") != 0, F.lit(100.0) * F.col("profit").cast("double")
                     / F.col("revenue").cast("double"))
-    per = per.withColumn("margin_pct", margin)
+    # ranking reads its input several times: written first, the lines are summed up only once
+    per = stored(per.withColumn("margin_pct", margin), "product-margins")
     ranked = global_rank(per, "margin_pct", descending=True, kind="dense_rank", out="margin_rank")
     return ranked.select("product_id", "product_name", "revenue", "profit", "margin_pct",
                          F.col("margin_rank").cast("int"))

@@ -1,9 +1,13 @@
 """Large tables are dealt to many tasks, and sums that several steps need are worked out once."""
 
+import datetime
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
 from mercata.operators.similarity import top_k_for_queries
-from mercata.plans import lookalikes, maintenance
+from mercata.plans import lookalikes, maintenance, marketplace_reports
 from mercata.sources import tables
 
 
@@ -45,3 +49,34 @@ def test_behaviour_is_summed_up_once(spark, shop):
     assert all("/behaviour-" in f for f in features.inputFiles())
     queries = {r.customer_id: list(r.features) for r in features.orderBy("customer_id").limit(2).collect()}
     assert top_k_for_queries(features, "customer_id", "features", queries).count() == 6
+
+
+@pytest.fixture
+def margin_shop(spark, tmp_path):
+    """Lines made up for the tests: parts without a value, a repeated line, a line without an order, and a repeated product."""
+    orders = "order_id bigint, order_date date, customer_id bigint, seller_id bigint, order_status string, updated_at timestamp_ntz"
+    at = datetime.datetime(2024, 1, 2)
+    spark.createDataFrame([(1, at.date(), 1, 1, "Completed", at), (1, at.date(), 1, 1, "Returned", at + datetime.timedelta(1))], orders) \
+        .write.parquet(str(tmp_path / "purchase_orders.parquet"))
+    lines = [(1, 1, 1, 2, "5.00"), (1, 1, 1, 2, "5.00"), (2, 1, 1, None, "5.00"), (3, 1, 1, 3, None), (4, 9, 1, 1, "5.00"),
+             (5, 1, 2, 1, "4.00"), (6, 1, 3, 2, "3.00"), (7, 1, 4, None, "1.00"), (8, 1, None, 1, "1.00"), (9, 1, 5, 0, "1.00")]
+    for name, rows, schema, money in (
+            ("order_items", lines, "order_item_id bigint, order_id bigint, product_id bigint, quantity int, price_per_unit string", ["price_per_unit"]),
+            ("products", [(1, "a", "1.50"), (2, "b", None), (3, "c", "1.00"), (3, "c", "2.00"), (4, "d", "1.00"), (5, "e", "1.00")],
+             "product_id bigint, product_name string, cogs string", ["cogs"])):
+        spark.createDataFrame(rows, schema).withColumns({c: F.col(c).cast("decimal(12,2)") for c in money}) \
+            .write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_profit_margin_leaves_out_terms_without_a_value(spark, margin_shop):
+    rows = marketplace_reports.product_profit_margin(spark, margin_shop).collect()
+    money = [None if x is None else Decimal(x) for x in ("10.00", "7.00", "4.00", None, "12.00", "6.00", None, None, "0.00", "0.00")]
+    assert {tuple(r) for r in rows} == {
+        (1, "a", *money[:2], 70.0, 1), (3, "c", *money[4:6], 50.0, 2), (2, "b", *money[2:4], None, 3),
+        (4, "d", *money[6:8], None, 3), (5, "e", *money[8:], None, 3)}
+
+
+def test_profit_margin_sums_up_lines_once_before_ranking(spark, margin_shop):
+    files = marketplace_reports.product_profit_margin(spark, margin_shop).inputFiles()
+    assert files and all("/product-margins-" in f for f in files)
