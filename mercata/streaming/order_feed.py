@@ -140,7 +140,9 @@ def seller_daily_revenue_stream(spark: SparkSession, tables_dir: str, checkpoint
     stored_schema = LINE_SCHEMA + ", batch bigint"
     lines = spark.read.schema(stored_schema).parquet(lines_root) \
         if path_exists(spark, lines_root) else spark.createDataFrame([], stored_schema)
-    lines = lines.groupBy("order_item_id").agg(
+    # dealt to tasks first: hardly any line is repeated, so grouping before the shuffle would only fill memory
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.repartition(tasks, "order_item_id").groupBy("order_item_id").agg(
         *[F.min_by(c, "batch").alias(c) for c in ("order_id", "quantity", "price_per_unit")])
     per_order = lines.groupBy("order_id").agg(F.sum(line_total()).alias("_rev"), F.count(F.lit(1)).alias("_n"))
     return per_order.join(current.latest().select("order_id", "seller_id", "order_date"), "order_id") \
